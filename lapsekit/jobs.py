@@ -9,7 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsekit.plans import cadence, geography, products, service, tiers, value
+from lapsekit.plans import (
+    approx,
+    cadence,
+    customer360,
+    geography,
+    models,
+    products,
+    quality,
+    service,
+    tiers,
+    value,
+)
+from lapsekit.session import run_folder
+from lapsekit.sources import preview, validate
+from lapsekit.sources.sinks import table_location, write_table
 from lapsekit.sources.tables import read_table
 
 
@@ -245,3 +259,58 @@ def shipping_delay_attrition(spark: SparkSession, path: str) -> DataFrame:
 
 def freight_ratio_churn(spark: SparkSession, path: str) -> DataFrame:
     return service.freight_ratio_churn(*_t(spark, path, "purchase_orders", "order_lines"))
+
+
+# Flagship alert job, checks, previews and wide tables
+
+
+def dormancy_alert(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Write the dormancy alert table (replacing the previous run) and return it."""
+    alerts = cadence.dormancy_alerts(read_table(spark, path, "purchase_orders"))
+    return write_table(alerts, target or table_location(spark, "dormancy_alert"))
+
+
+def order_quality_report(spark: SparkSession, path: str) -> DataFrame:
+    return quality.order_quality_report(
+        *_t(spark, path, "accounts", "purchase_orders", "order_lines", "products", "order_statuses")
+    )
+
+
+def table_preview(spark: SparkSession, path: str) -> DataFrame:
+    return preview.table_preview(read_table(spark, path, "accounts"), 5)
+
+
+def customer_360(spark: SparkSession, path: str) -> DataFrame:
+    return customer360.customer_360(*_t(spark, path, "accounts", "purchase_orders", "order_lines"))
+
+
+def source_load_validate(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Validate the six tables, write clean and quarantine tables, return the counts."""
+    return validate.source_load_validate(spark, path, target or run_folder(spark, "source_load_validate"))
+
+
+# Sketches and models
+
+
+def approx_distinct_buyers_monthly(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_distinct_buyers_monthly(*_t(spark, path, "purchase_orders", "order_lines", "products"))
+
+
+def order_value_percentiles(spark: SparkSession, path: str) -> DataFrame:
+    return approx.order_value_percentiles(*_t(spark, path, "accounts", "purchase_orders", "order_lines"))
+
+
+def approx_top_products(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_top_products(read_table(spark, path, "order_lines"))
+
+
+def customer_segments_kmeans(spark: SparkSession, path: str) -> DataFrame:
+    return models.customer_segments_kmeans(*_t(spark, path, "purchase_orders", "order_lines"))
+
+
+def churn_propensity_model(spark: SparkSession, path: str) -> DataFrame:
+    return models.churn_propensity_model(*_t(spark, path, "accounts", "purchase_orders", "order_lines"))
+
+
+def recency_threshold_selection(spark: SparkSession, path: str) -> DataFrame:
+    return models.recency_threshold_selection(read_table(spark, path, "purchase_orders"))
