@@ -17,6 +17,7 @@ from lapsekit.plans import (
     models,
     products,
     quality,
+    report,
     service,
     tiers,
     value,
@@ -24,7 +25,8 @@ from lapsekit.plans import (
 from lapsekit.session import run_folder
 from lapsekit.sources import preview, validate
 from lapsekit.sources.sinks import table_location, write_table
-from lapsekit.sources.tables import read_table
+from lapsekit.sources.tables import load_tables, read_table, table_path
+from lapsekit.streaming import activity, dormancy, last_order
 
 
 def _t(spark: SparkSession, path: str, *names: str) -> list[DataFrame]:
@@ -314,3 +316,32 @@ def churn_propensity_model(spark: SparkSession, path: str) -> DataFrame:
 
 def recency_threshold_selection(spark: SparkSession, path: str) -> DataFrame:
     return models.recency_threshold_selection(read_table(spark, path, "purchase_orders"))
+
+
+# Incremental jobs over the order stream
+
+
+def daily_order_activity_stream(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Stream ``purchase_orders`` into the daily activity table and return it."""
+    return activity.daily_order_activity_stream(
+        spark, table_path(path, "purchase_orders"), folder or run_folder(spark, "daily_order_activity")
+    )
+
+
+def customer_last_order_stream(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Stream ``purchase_orders`` into the per-customer latest-order table and return it."""
+    return last_order.customer_last_order_stream(
+        spark, table_path(path, "purchase_orders"), folder or run_folder(spark, "customer_last_order")
+    )
+
+
+def dormancy_alert_stream(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Stream ``purchase_orders`` into the per-customer dormancy status table and return it."""
+    return dormancy.dormancy_alert_stream(
+        spark, table_path(path, "purchase_orders"), folder or run_folder(spark, "dormancy_alert_stream")
+    )
+
+
+def churn_analysis_report(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Write every analysis as its own table and return where each went and its size."""
+    return report.churn_analysis_report(load_tables(spark, path), target or run_folder(spark, "report"))

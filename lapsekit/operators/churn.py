@@ -30,10 +30,25 @@ def recency(purchase_orders: DataFrame, days: int | Column = 90) -> DataFrame:
     )
 
 
-def dormancy_label(days_dormant: Column, mean_gap: Column, high: float = 3.0, warn: float = 1.5) -> Column:
-    """Three-way status against the customer's own mean gap; a NULL gap is 'Active'."""
+def exceeds(days: Column, total: Column, count: Column, multiple: float) -> Column:
+    """days > multiple x total / count, decided exactly: days x count > multiple x total.
+
+    ``total / count`` is a mean gap; comparing cross-multiplied decimals avoids a double
+    rounding that could flip a status exactly at the threshold. NULL when count is 0.
+    """
+    factor = F.lit(str(multiple)).cast("decimal(8,4)")
+    lhs = days.cast("decimal(18,0)") * count.cast("decimal(18,0)")
+    rhs = factor * total.cast("decimal(18,0)")
+    return F.when(count > 0, lhs > rhs)
+
+
+def dormancy_label(
+    days_dormant: Column, gap_total: Column, gap_count: Column, high: float = 3.0, warn: float = 1.5
+) -> Column:
+    """Three-way status against the customer's own mean gap ``gap_total / gap_count``;
+    no gap (a single order) is 'Active'."""
     return (
-        F.when(days_dormant > mean_gap * F.lit(high), F.lit("High Risk / Churned"))
-        .when(days_dormant > mean_gap * F.lit(warn), F.lit("Warning Tier"))
+        F.when(exceeds(days_dormant, gap_total, gap_count, high), F.lit("High Risk / Churned"))
+        .when(exceeds(days_dormant, gap_total, gap_count, warn), F.lit("Warning Tier"))
         .otherwise(F.lit("Active"))
     )
