@@ -10,3 +10,7 @@ def table_preview(df: DataFrame, n: int = 5, key: str = "id") -> DataFrame:
     """The ``n`` rows with the smallest ``key``, all columns unchanged. The sort and limit
     plan as a bounded top-n per partition, never a full sort."""
     return df.orderBy(F.col(key).asc_nulls_last()).limit(n)
+
+
+# Reference SQL (DuckDB dialect) for the accounts preview.
+TABLE_PREVIEW_SQL = "SELECT * FROM accounts ORDER BY id LIMIT 5"

@@ -61,3 +61,23 @@ def source_load_validate(spark: SparkSession, source: str, target: str) -> DataF
         )
         out = row if out is None else out.unionByName(row)
     return out
+
+
+# Reference SQL (DuckDB dialect): the counts the validation job must report.
+SOURCE_LOAD_VALIDATE_SQL = """
+SELECT 'accounts' AS table_name, count(*) AS rows_read, count(id) AS rows_kept,
+       count(*) - count(id) AS rows_rejected, 0::BIGINT AS rows_deduplicated FROM accounts
+UNION ALL
+SELECT 'purchase_orders', count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM purchase_orders WHERE id IS NOT NULL)),
+       count(*) - count(id),
+       count(id) - (SELECT count(*) FROM (SELECT DISTINCT * FROM purchase_orders WHERE id IS NOT NULL))
+FROM purchase_orders
+UNION ALL
+SELECT 'order_lines', count(*), count(order_id), count(*) - count(order_id), 0 FROM order_lines
+UNION ALL
+SELECT 'products', count(*), count(id), count(*) - count(id), 0 FROM products
+UNION ALL
+SELECT 'order_statuses', count(*), count(id), count(*) - count(id), 0 FROM order_statuses
+UNION ALL
+SELECT 'employees', count(*), count(id), count(*) - count(id), 0 FROM employees
+"""

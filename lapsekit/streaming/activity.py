@@ -66,3 +66,12 @@ def daily_order_activity_stream(
     stream = order_stream(spark, source, max_files_per_trigger)
     run_available(stream, _process(folder), f"{folder}/_checkpoint")
     return daily_order_activity(spark, folder)
+
+
+# Reference SQL (DuckDB dialect): the table after every row has arrived.
+DAILY_ORDER_ACTIVITY_STREAM_SQL = """
+SELECT order_date::DATE AS order_day, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+       coalesce(sum(shipping_fee), 0)::DOUBLE AS freight
+FROM (SELECT DISTINCT id, order_date, customer_id, shipping_fee FROM purchase_orders)
+GROUP BY 1
+"""

@@ -115,3 +115,19 @@ def dormancy_alert_stream(
     stream = order_stream(spark, source, max_files_per_trigger)
     run_available(stream, _process(folder, buckets), f"{folder}/_checkpoint")
     return dormancy_statuses(spark, folder)
+
+
+# Reference SQL (DuckDB dialect): the status table after every row has arrived.
+DORMANCY_ALERT_STREAM_SQL = """
+WITH c AS (
+  SELECT customer_id, count(*) AS n, min(order_date) AS f, max(order_date) AS l,
+         date_diff('day', min(order_date)::DATE, max(order_date)::DATE) AS span,
+         date_diff('day', max(order_date)::DATE, (SELECT max(order_date) FROM purchase_orders)::DATE) AS d
+  FROM (SELECT DISTINCT id, customer_id, order_date FROM purchase_orders)
+  WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT customer_id, n AS n_orders, f AS first_order_date, l AS last_order_date,
+       CASE WHEN n > 1 THEN span / (n - 1) END::DOUBLE AS avg_days_between, d::BIGINT AS days_dormant,
+       CASE WHEN n > 1 AND d * (n - 1) > 3 * span THEN 'High Risk / Churned'
+            WHEN n > 1 AND 2 * d * (n - 1) > 3 * span THEN 'Warning Tier' ELSE 'Active' END AS account_status
+FROM c
+"""

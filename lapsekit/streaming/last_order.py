@@ -68,3 +68,13 @@ def customer_last_order_stream(
     stream = order_stream(spark, source, max_files_per_trigger)
     run_available(stream, _process(folder, buckets), f"{folder}/_checkpoint")
     return customer_last_orders(spark, folder)
+
+
+# Reference SQL (DuckDB dialect): the table after every row has arrived.
+CUSTOMER_LAST_ORDER_STREAM_SQL = """
+SELECT customer_id, n AS n_orders, id AS last_order_id, order_date AS last_order_date FROM (
+  SELECT customer_id, id, order_date, count(*) OVER (PARTITION BY customer_id) AS n,
+         row_number() OVER (PARTITION BY customer_id ORDER BY order_date DESC, id DESC) AS rn
+  FROM (SELECT DISTINCT id, customer_id, order_date FROM purchase_orders WHERE customer_id IS NOT NULL))
+WHERE rn = 1
+"""

@@ -91,3 +91,4 @@ def current_profile(spark: SparkSession, folder: str, accounts: DataFrame) -> Da
         "last_order_date",
         F.coalesce(F.col("spent"), F.lit(0.0)).alias("spent"),
     )
+
