@@ -22,6 +22,7 @@ from lapsekit.plans import (
     tiers,
     value,
 )
+from lapsekit.operators.orders import anchor_value
 from lapsekit.session import run_folder
 from lapsekit.sources import preview, validate
 from lapsekit.sources.sinks import table_location, write_table
@@ -44,12 +45,22 @@ def buyer_segment_gaps(spark: SparkSession, path: str) -> DataFrame:
     return cadence.buyer_segment_gaps(*_t(spark, path, "purchase_orders"))
 
 
+def _with_anchor(spark: SparkSession, path: str, *names: str):
+    """The tables plus the anchor resolved to one value, so recent-window filters reach
+    the scan as literals."""
+    tables = _t(spark, path, *names)
+    orders = tables[names.index("purchase_orders")]
+    return tables, anchor_value(orders)
+
+
 def recent_order_counts(spark: SparkSession, path: str) -> DataFrame:
-    return cadence.recent_order_counts(*_t(spark, path, "accounts", "purchase_orders"))
+    tables, now = _with_anchor(spark, path, "accounts", "purchase_orders")
+    return cadence.recent_order_counts(*tables, as_of=now)
 
 
 def below_avg_frequency(spark: SparkSession, path: str) -> DataFrame:
-    return cadence.below_avg_frequency(*_t(spark, path, "accounts", "purchase_orders"))
+    tables, now = _with_anchor(spark, path, "accounts", "purchase_orders")
+    return cadence.below_avg_frequency(*tables, as_of=now)
 
 
 def dormancy_status_literal(spark: SparkSession, path: str) -> DataFrame:
@@ -73,7 +84,8 @@ def dormancy_rule_backtest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def order_frequency_decline(spark: SparkSession, path: str) -> DataFrame:
-    return cadence.order_frequency_decline(*_t(spark, path, "purchase_orders"))
+    tables, now = _with_anchor(spark, path, "purchase_orders")
+    return cadence.order_frequency_decline(*tables, as_of=now)
 
 
 def reactivated_customers(spark: SparkSession, path: str) -> DataFrame:
@@ -200,7 +212,8 @@ def category_sales_monthly_trend(spark: SparkSession, path: str) -> DataFrame:
 
 
 def category_abandonment(spark: SparkSession, path: str) -> DataFrame:
-    return products.category_abandonment(*_t(spark, path, "purchase_orders", "order_lines", "products"))
+    tables, now = _with_anchor(spark, path, "purchase_orders", "order_lines", "products")
+    return products.category_abandonment(*tables, as_of=now)
 
 
 def discontinued_product_churn(spark: SparkSession, path: str) -> DataFrame:
@@ -345,3 +358,22 @@ def dormancy_alert_stream(spark: SparkSession, path: str, folder: str | None = N
 def churn_analysis_report(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Write every analysis as its own table and return where each went and its size."""
     return report.churn_analysis_report(load_tables(spark, path), target or run_folder(spark, "report"))
+
+
+# Plain scans and previews of the raw tables
+
+
+def scan_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """Every account row, all columns, with the declared schema."""
+    return read_table(spark, path, "accounts")
+
+
+def scan_employees(spark: SparkSession, path: str) -> DataFrame:
+    """Every sales employee row, all columns, with the declared schema."""
+    return read_table(spark, path, "employees")
+
+
+def orders_preview(spark: SparkSession, path: str) -> DataFrame:
+    """The three orders with the smallest ids (copies of an order shown once)."""
+    orders = read_table(spark, path, "purchase_orders").dropDuplicates(["id"])
+    return preview.table_preview(orders, 3)

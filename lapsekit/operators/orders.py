@@ -28,6 +28,30 @@ def anchor(purchase_orders: DataFrame) -> Column:
     return purchase_orders.agg(F.max("order_date")).scalar()
 
 
+def anchor_value(purchase_orders: DataFrame):
+    """The anchor as one Python value (a single scalar job). Passing it back as a literal
+    lets date filters reach the Parquet scan and skip row groups, which a scalar subquery
+    cannot do."""
+    return purchase_orders.agg(F.max("order_date")).collect()[0][0]
+
+
+def ts_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime (wall-clock, no zone)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def as_of_view(purchase_orders: DataFrame, as_of=None) -> tuple[DataFrame, Column]:
+    """(orders known at ``as_of``, the anchor column).
+
+    Without ``as_of`` the anchor is the latest order date (a scalar subquery) and all
+    orders count; with it, later orders are excluded and the anchor is a literal.
+    """
+    if as_of is None:
+        return purchase_orders, anchor(purchase_orders)
+    lit = ts_literal(as_of)
+    return purchase_orders.where(F.col("order_date") <= lit), lit
+
+
 def months_before(ts: Column, months: int) -> Column:
     """``ts`` minus whole calendar months, keeping the time of day and clamping to the
     end of a shorter month (31 August minus 6 months is 29 February in a leap year)."""

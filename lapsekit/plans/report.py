@@ -4,6 +4,7 @@ as its own Parquet table, for BI tools and downstream jobs."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,14 +103,25 @@ def _analyses() -> dict[str, Callable[[Tables], DataFrame]]:
     }
 
 
-def churn_analysis_report(tables: Tables, target: str) -> DataFrame:
+def churn_analysis_report(tables: Tables, target: str, parallel_jobs: int = 4) -> DataFrame:
     """Write each analysis to ``target/<name>`` (replacing earlier runs) and return one row
-    per table with its name, location and row count."""
+    per table with its name, location and row count.
+
+    Up to ``parallel_jobs`` tables are written at once; Spark runs their jobs side by side,
+    which keeps executors busy while small analyses finish.
+    """
     spark = tables.accounts.sparkSession
-    summary = None
-    for name, build in _analyses().items():
+
+    def write(item):
+        name, build = item
         location = f"{target}/{name}"
         build(tables).write.mode("overwrite").parquet(location)
+        return name, location
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        written = list(pool.map(write, _analyses().items()))
+    summary = None
+    for name, location in written:
         rows = spark.read.parquet(location).agg(F.count(F.lit(1))).scalar()
         row = spark.range(1).select(
             F.lit(name).alias("table_name"), F.lit(location).alias("location"), rows.alias("rows")

@@ -14,3 +14,6 @@ def table_preview(df: DataFrame, n: int = 5, key: str = "id") -> DataFrame:
 
 # Reference SQL (DuckDB dialect) for the accounts preview.
 TABLE_PREVIEW_SQL = "SELECT * FROM accounts ORDER BY id LIMIT 5"
+SCAN_ACCOUNTS_SQL = "SELECT * FROM accounts"
+SCAN_EMPLOYEES_SQL = "SELECT * FROM employees"
+ORDERS_PREVIEW_SQL = "SELECT DISTINCT * FROM purchase_orders ORDER BY id LIMIT 3"
