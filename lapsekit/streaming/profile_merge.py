@@ -1,14 +1,20 @@
 """A stored per-account order profile, merged batch by batch.
 
-Orders are logged once per id in customer-hash buckets; each batch's lines are stored
-under the batch's own id, so replaying a batch overwrites rather than adds. A batch
-recomputes the profile of every bucket it touches, either through its new orders or
-through lines that name an already-known order. Lines that arrive before their order
-are kept and counted once the order arrives.
+Orders are logged once per id in customer-hash buckets. Each batch's lines are first
+totalled per order and stored under the batch's own id, filed under the bucket of their
+order's customer, so replaying a batch overwrites rather than adds. Lines whose order is
+not known yet are filed under a pending bucket and counted once the order arrives.
+
+A batch then recomputes the profile of exactly the buckets it touched (through new
+orders or through lines naming a known order) from the logged orders and stored line
+totals of those buckets: per-batch work follows the touched buckets, not the history.
+Recomputing from stored inputs also makes a batch that failed half-way safe to rerun.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +33,16 @@ PROFILE_SCHEMA = (
     "last_order_date timestamp_ntz, spent double, bucket int"
 )
 
+# Bucket of line totals whose order has not arrived yet.
+PENDING = -1
+
+
+def _stored_buckets(spark: SparkSession, path: str) -> set[int]:
+    """Bucket values of the partition folders under ``path`` (a file listing, no job)."""
+    stored = read_or_none(spark, path)
+    files = stored.inputFiles() if stored is not None else []
+    return {int(m.group(1)) for f in files if (m := re.search(r"/bucket=(-?\d+)/", f))}
+
 
 def merge_profile_batch(
     folder: str,
@@ -38,33 +54,40 @@ def merge_profile_batch(
     """Merge one batch of ``purchase_orders`` and ``order_lines`` rows into the profile
     stored under ``folder``. Merging the same ``batch_id`` again changes nothing."""
     spark = orders.sparkSession
-    log, lines_path, profile = f"{folder}/order_log", f"{folder}/lines", f"{folder}/profile"
+    log, totals_path, profile = f"{folder}/order_log", f"{folder}/line_totals", f"{folder}/profile"
     rows = orders.where(F.col("customer_id").isNotNull()).select(
         customer_bucket(buckets).alias("bucket"), "id", "customer_id", "order_date"
     )
     touched = set(append_new_orders(rows, log, "bucket"))
-    lines.select("order_id", "quantity", "unit_price").write.mode("overwrite").parquet(
-        f"{lines_path}/batch_id={int(batch_id)}"
-    )
     known = read_or_none(spark, log)
-    if known is None:
-        return
-    via_lines = (
-        known.join(lines.select(F.col("order_id").alias("id")).distinct(), "id", "left_semi")
-        .select("bucket")
-        .distinct()
-        .collect()
+    per_order = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum(amount()).alias("spent")
     )
-    touched |= {r[0] for r in via_lines}
+    if known is None:
+        placed = per_order.withColumn("bucket", F.lit(PENDING))
+    else:
+        # Only (id, bucket) of the log is read; the batch side is one row per order.
+        placed = per_order.join(known.select(F.col("id").alias("order_id"), "bucket"), "order_id", "left")
+        placed = placed.withColumn("bucket", F.coalesce(F.col("bucket"), F.lit(PENDING)))
+    batch_path = f"{totals_path}/batch_id={int(batch_id)}"
+    placed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(batch_path)
+    touched |= _stored_buckets(spark, batch_path)
+    touched.discard(PENDING)
     if not touched:
         return
-    touched_orders = read_buckets(spark, log, "bucket", sorted(touched))
-    all_lines = spark.read.parquet(lines_path)
-    per_order = all_lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum(amount()).alias("spent")
+    wanted = sorted(touched)
+    touched_orders = read_buckets(spark, log, "bucket", wanted)
+    # Pending totals are read every batch: an order arriving now may claim them.
+    stored = read_or_none(spark, totals_path)
+    if stored is None:
+        stored = spark.createDataFrame([], "order_id long, n_lines long, spent double, bucket int")
+    line_sums = (
+        stored.where(F.col("bucket").isin(wanted + [PENDING]))
+        .groupBy("order_id")
+        .agg(F.sum("n_lines").alias("n_lines"), F.sum("spent").alias("spent"))
     )
     merged = (
-        touched_orders.join(per_order, F.col("id") == F.col("order_id"), "left")
+        touched_orders.join(line_sums, F.col("id") == F.col("order_id"), "left")
         .groupBy("bucket", "customer_id")
         .agg(
             F.count(F.lit(1)).alias("n_orders"),
@@ -91,4 +114,3 @@ def current_profile(spark: SparkSession, folder: str, accounts: DataFrame) -> Da
         "last_order_date",
         F.coalesce(F.col("spent"), F.lit(0.0)).alias("spent"),
     )
-
