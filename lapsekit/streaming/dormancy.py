@@ -15,14 +15,15 @@ from lapsekit.functions import calendar_days
 from lapsekit.operators.churn import dormancy_label
 from lapsekit.operators.orders import mean_gap
 from lapsekit.streaming.order_log import (
-    DEFAULT_BUCKETS,
     append_new_orders,
     customer_bucket,
+    folder_buckets,
     order_stream,
     read_buckets,
     read_or_none,
     replace_buckets,
     run_available,
+    stream_path,
 )
 
 STATE_SCHEMA = (
@@ -107,11 +108,14 @@ def dormancy_alert_stream(
     spark: SparkSession,
     source: str,
     folder: str,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep every customer's dormancy status current in a table keyed by customer_id as
-    orders arrive (late rows count as if they had arrived in date order)."""
+    orders arrive (late rows count as if they had arrived in date order). ``buckets``
+    fixes the customer-hash bucket count of a new ``folder``; by default it is sized to
+    the rows already in ``source``."""
+    buckets = folder_buckets(spark, folder, buckets, lambda: spark.read.parquet(stream_path(source)).count())
     stream = order_stream(spark, source, max_files_per_trigger)
     run_available(stream, _process(folder, buckets), f"{folder}/_checkpoint")
     return dormancy_statuses(spark, folder)

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.streaming.order_log import (
-    DEFAULT_BUCKETS,
     append_new_orders,
     customer_bucket,
+    folder_buckets,
     order_stream,
     read_buckets,
     read_or_none,
     replace_buckets,
     run_available,
+    stream_path,
 )
 
 RESULT_SCHEMA = "customer_id long, n_orders long, last_order_id long, last_order_date timestamp_ntz, bucket int"
@@ -60,11 +61,14 @@ def customer_last_order_stream(
     spark: SparkSession,
     source: str,
     folder: str,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Upsert, per customer, the distinct order count and the latest order (ties: larger
-    id) into a table keyed by customer_id; a back-dated row only wins if it is later."""
+    id) into a table keyed by customer_id; a back-dated row only wins if it is later.
+    ``buckets`` fixes the customer-hash bucket count of a new ``folder``; by default it is
+    sized to the rows already in ``source``."""
+    buckets = folder_buckets(spark, folder, buckets, lambda: spark.read.parquet(stream_path(source)).count())
     stream = order_stream(spark, source, max_files_per_trigger)
     run_available(stream, _process(folder, buckets), f"{folder}/_checkpoint")
     return customer_last_orders(spark, folder)

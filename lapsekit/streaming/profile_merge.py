@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from lapsekit.functions import amount
 from lapsekit.streaming.order_log import (
-    DEFAULT_BUCKETS,
     append_new_orders,
     customer_bucket,
+    folder_buckets,
     read_buckets,
     read_or_none,
     replace_buckets,
@@ -49,11 +49,15 @@ def merge_profile_batch(
     batch_id: int,
     orders: DataFrame,
     lines: DataFrame,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> None:
     """Merge one batch of ``purchase_orders`` and ``order_lines`` rows into the profile
-    stored under ``folder``. Merging the same ``batch_id`` again changes nothing."""
+    stored under ``folder``. Merging the same ``batch_id`` again changes nothing.
+
+    ``buckets`` fixes the customer-hash bucket count when ``folder`` is new (size it to
+    the orders the profile will hold); by default it is sized to this first batch."""
     spark = orders.sparkSession
+    buckets = folder_buckets(spark, folder, buckets, orders.count)
     log, totals_path, profile = f"{folder}/order_log", f"{folder}/line_totals", f"{folder}/profile"
     rows = orders.where(F.col("customer_id").isNotNull()).select(
         customer_bucket(buckets).alias("bucket"), "id", "customer_id", "order_date"

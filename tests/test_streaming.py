@@ -11,6 +11,7 @@ import pytest
 from lapsekit.plans import cadence
 from lapsekit.sources.tables import read_table
 from lapsekit.streaming import activity, dormancy, last_order
+from lapsekit.streaming.order_log import MAX_BUCKETS, ORDERS_PER_BUCKET, buckets_for_rows, folder_buckets
 from lapsekit.streaming.profile_merge import current_profile, merge_profile_batch
 from tests.compare import assert_same_rows, duck
 
@@ -114,3 +115,18 @@ def test_profile_merge_batches_replays_and_early_lines(spark, data_dir, scratch)
         base,
     )
     assert_same_rows(got, expected)
+
+
+def test_bucket_count_is_sized_once_and_kept(spark, scratch):
+    assert buckets_for_rows(0) == 1
+    assert buckets_for_rows(ORDERS_PER_BUCKET) == 1
+    assert buckets_for_rows(ORDERS_PER_BUCKET + 1) == 2
+    assert buckets_for_rows(5 * ORDERS_PER_BUCKET) == 8
+    assert buckets_for_rows(10**15) == MAX_BUCKETS
+    folder = f"{scratch}/state"
+    assert folder_buckets(spark, folder, None, lambda: 5 * ORDERS_PER_BUCKET) == 8
+    # Later runs keep the stored count, whatever the data has grown to.
+    assert folder_buckets(spark, folder, None, lambda: 0) == 8
+    assert folder_buckets(spark, folder, 8, lambda: 0) == 8
+    with pytest.raises(ValueError):
+        folder_buckets(spark, folder, 16, lambda: 0)
