@@ -103,7 +103,7 @@ def _analyses() -> dict[str, Callable[[Tables], DataFrame]]:
     }
 
 
-def churn_analysis_report(tables: Tables, target: str, parallel_jobs: int = 4) -> DataFrame:
+def churn_analysis_report(tables: Tables, target: str, parallel_jobs: int = 8) -> DataFrame:
     """Write each analysis to ``target/<name>`` (replacing earlier runs) and return one row
     per table with its name, location and row count.
 
