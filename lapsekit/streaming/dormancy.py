@@ -23,7 +23,7 @@ from lapsekit.streaming.order_log import (
     read_or_none,
     replace_buckets,
     run_available,
-    stream_path,
+    source_rows,
 )
 
 STATE_SCHEMA = (
@@ -115,7 +115,7 @@ def dormancy_alert_stream(
     orders arrive (late rows count as if they had arrived in date order). ``buckets``
     fixes the customer-hash bucket count of a new ``folder``; by default it is sized to
     the rows already in ``source``."""
-    buckets = folder_buckets(spark, folder, buckets, lambda: spark.read.parquet(stream_path(source)).count())
+    buckets = folder_buckets(spark, folder, buckets, lambda: source_rows(spark, source))
     stream = order_stream(spark, source, max_files_per_trigger)
     run_available(stream, _process(folder, buckets), f"{folder}/_checkpoint")
     return dormancy_statuses(spark, folder)

@@ -14,7 +14,7 @@ from lapsekit.streaming.order_log import (
     read_or_none,
     replace_buckets,
     run_available,
-    stream_path,
+    source_rows,
 )
 
 RESULT_SCHEMA = "customer_id long, n_orders long, last_order_id long, last_order_date timestamp_ntz, bucket int"
@@ -68,7 +68,7 @@ def customer_last_order_stream(
     id) into a table keyed by customer_id; a back-dated row only wins if it is later.
     ``buckets`` fixes the customer-hash bucket count of a new ``folder``; by default it is
     sized to the rows already in ``source``."""
-    buckets = folder_buckets(spark, folder, buckets, lambda: spark.read.parquet(stream_path(source)).count())
+    buckets = folder_buckets(spark, folder, buckets, lambda: source_rows(spark, source))
     stream = order_stream(spark, source, max_files_per_trigger)
     run_available(stream, _process(folder, buckets), f"{folder}/_checkpoint")
     return customer_last_orders(spark, folder)

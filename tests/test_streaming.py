@@ -5,6 +5,8 @@ copies of some rows, and the stream is stopped and restarted from its checkpoint
 way through. The final tables must equal a batch computation over all rows.
 """
 
+import os
+
 import pyspark.sql.functions as F
 import pytest
 
@@ -130,3 +132,11 @@ def test_bucket_count_is_sized_once_and_kept(spark, scratch):
     assert folder_buckets(spark, folder, 8, lambda: 0) == 8
     with pytest.raises(ValueError):
         folder_buckets(spark, folder, 16, lambda: 0)
+
+
+def test_stream_on_an_empty_source_starts_with_one_bucket(spark, scratch):
+    source = f"{scratch}/incoming"
+    os.makedirs(source)
+    got = last_order.customer_last_order_stream(spark, source, f"{scratch}/state")
+    assert got.count() == 0
+    assert folder_buckets(spark, f"{scratch}/state", None, lambda: 10**12) == 1
