@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.llm import phrases
+from lapsekit.llm import ngram_model, phrases
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,3 +17,15 @@ def texts_without_repeated_passages(spark: SparkSession, folder: str) -> DataFra
     """What is left of each document without the 13-word passages that an earlier document has."""
     kept = phrases.remove_repeated_passages(read_table(spark, folder, "documents"), size=13)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _fold(of: int) -> Column:
+    """The document's fold: crc32 of its id as text, modulo `of`; null without an id."""
+    return F.crc32(F.col("doc_id").cast("string")) % of
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document under a language model that has seen nine tenths of them."""
+    scores = ngram_model.score_texts(read_table(spark, folder, "documents"), train=_fold(10) != 0)
+    held_out = F.coalesce(_fold(10) == 0, F.lit(False)).alias("held_out")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
