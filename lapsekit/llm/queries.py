@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.llm import ngram_model, phrases
+from lapsekit.llm.language import identify_language
+from lapsekit.llm.near_duplicates import near_duplicate_groups
+from lapsekit.llm.packing import pack_documents
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +34,23 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = ngram_model.score_texts(read_table(spark, folder, "documents"), train=_fold(10) != 0)
     held_out = F.coalesce(_fold(10) == 0, F.lit(False)).alias("held_out")
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of each document, by sets of word pairs, and whether it stays."""
+    groups = near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=2, similarity=0.8)
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")
+    return groups.select("doc_id", "n_shingles", "component_id", kept)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document by its letters, learned from four fifths of them."""
+    found = identify_language(read_table(spark, folder, "documents"), train=_fold(5) != 0)
+    return found.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer, length=1024)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

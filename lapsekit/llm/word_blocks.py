@@ -9,6 +9,7 @@ array in the same order, without the keys.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -93,3 +94,12 @@ def shard_slices(keys: np.ndarray, n_shards: int) -> list[tuple[int, slice]]:
     edges = np.array([(i << 64) // n_shards for i in range(1, n_shards)], np.uint64)
     cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
     return [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches with a text column so that each piece holds about `most` bytes of text, or one row."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // most
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
