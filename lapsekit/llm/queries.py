@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.llm import ngram_model, phrases
+from lapsekit.llm.decision_list import judge_documents
 from lapsekit.llm.language import identify_language
 from lapsekit.llm.near_duplicates import near_duplicate_groups
 from lapsekit.llm.packing import pack_documents
+from lapsekit.llm.rule_ensemble import learn_score
+from lapsekit.llm.text_statistics import MEASURES, text_statistics
+from lapsekit.session import checkpoint_root
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +58,25 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer, length=1024)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def rule_judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each document and whether fixed limits and learned rules let it pass."""
+    checkpoint_root(spark)
+    stats = text_statistics(read_table(spark, folder, "documents"), "doc_id").checkpoint()
+    judged = judge_documents(stats, read_table(spark, folder, "labels"), MEASURES)
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & F.col("passes")).alias("kept"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of each document, learned from the labels of four fifths of them."""
+    checkpoint_root(spark)
+    stats = text_statistics(read_table(spark, folder, "documents"), "doc_id").checkpoint()
+    lessons = stats.where(_fold(5) != 0).join(read_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
+    scored = stats.withColumn("score", learn_score(lessons, MEASURES))
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
