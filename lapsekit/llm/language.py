@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsekit.llm.word_blocks import mix, text_slices
+from lapsekit.llm.word_blocks import mix, text_slices, whole_texts
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
@@ -40,7 +40,7 @@ class _Runs:
     """The three-letter runs of some texts, numbered, with a vector for each."""
 
     def __init__(self, texts: pa.Array):
-        lowered = pc.utf8_lower(texts.fill_null("")).to_pylist()
+        lowered = pc.utf8_lower(whole_texts(texts)).to_pylist()
         codes = np.frombuffer("\n".join(["", *lowered, ""]).encode("utf-32-le", "replace"), np.uint32)
         sizes = np.fromiter(map(len, lowered), np.int64, len(lowered)) + 1
         letter = _is_letter()[codes]

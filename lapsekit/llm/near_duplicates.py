@@ -120,8 +120,8 @@ def _distance(a: Column, b: Column) -> Column:
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Group texts that a chain of links connects; a link is a Jaccard similarity of at least `similarity`.
 
-    Returns one row per input row: doc_id, text_key (a hash of the text), n_shingles and
-    component_id, the smallest doc_id of the group.
+    Returns one row per input row: doc_id, text_key (a hash of the text), n_shingles, group_key (null
+    without words) and component_id, the smallest doc_id of the group.
 
     A text shorter than a shingle is one shingle. A null text or one without words has none and is
     a group by itself. Rows may repeat or share an id; they are grouped by their text. A missing
@@ -179,5 +179,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
     placed = signed.select("doc_id", "text_key", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return placed.join(smallest, "root", "left").select(
-        "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id")
-    )
+        "doc_id", "text_key", "n_shingles", F.col("root").alias("group_key"),
+        F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"),
+    )
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """The documents, with all their columns, without near-duplicates: of each group the smallest doc_id stays.
+
+    Rows that repeat a doc_id and its text are one document. Texts without words all stay.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, similarity).where("group_key is not null")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key")).alias("first")
+    chosen = groups.groupBy("group_key").agg(first).select(F.col("first.doc_id").alias("chosen_id"), F.col("first.text_key").alias("chosen_key"))
+    rows = docs.select(
+        F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
+        F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)).alias("has_words"),
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("text_key") == F.col("chosen_key"))
+    kept = rows.where("has_words").join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return kept.union(rows.where("not has_words")).select("document.*")

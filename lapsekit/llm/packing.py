@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsekit.llm.word_blocks import text_slices
+from lapsekit.llm.word_blocks import text_slices, whole_texts
 from lapsekit.session import checkpoint_root
 
 END = 0
@@ -48,7 +48,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another and each with END, and where each text starts."""
-        texts = texts.cast(pa.large_string()).fill_null("")
+        texts = whole_texts(texts)
         odd = pc.match_substring_regex(texts, r"\x00|[\x09-\x0D\x1C-\x20\x{85}\pZ] ")
         marked = pc.if_else(odd, texts, pc.replace_substring(texts, " ", "\x00 "))
         pieces = pc.split_pattern(pc.if_else(odd, "", marked), "\x00")

@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 
 from lapsekit.llm import ngram_model, phrases
 from lapsekit.llm.decision_list import judge_documents
+from lapsekit.llm.decontamination import find_leaks
 from lapsekit.llm.language import identify_language
 from lapsekit.llm.near_duplicates import near_duplicate_groups
 from lapsekit.llm.packing import pack_documents
+from lapsekit.llm.role_repair import format_conversations
 from lapsekit.llm.rule_ensemble import learn_score
 from lapsekit.llm.text_statistics import MEASURES, text_statistics
+from lapsekit.llm.url_rules import host_rule, judge_urls, word_rule
 from lapsekit.session import checkpoint_root
 
+#: Pages of these hosts and paths are let in or kept out; the longest that fits decides.
+SITE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+#: Words that mark a host as junk where no site rule fits.
+JUNK_HOST_WORDS = ("casino", "pills", "porn", "spam", "viagra")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `name` under `folder`."""
@@ -80,3 +88,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = stats.withColumn("score", learn_score(lessons, MEASURES))
     held_out = F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out")
     return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def training_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation with its roles in legal order, rendered turn by turn."""
+    return format_conversations(read_table(spark, folder, "conversations"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items, also reworded."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the address of each page lets it in, and by which rule."""
+    rules = [host_rule(name, verdict) for name, verdict in SITE_RULES.items()] + [word_rule(x, "block") for x in JUNK_HOST_WORDS]
+    return judge_urls(read_table(spark, folder, "pages"), rules).select("page_id", "host", "path", "rule", "verdict", "word")

@@ -88,10 +88,12 @@ def text_statistics(docs: DataFrame, *carry: str) -> DataFrame:
     def per(count: str, of: str) -> Column:
         return F.when(F.col(of) > 0, F.col(count) / F.col(of)).otherwise(0.0)
 
-    return counted.select(
-        *carry, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    # As a generated row, the measures are computed once, also where a filter reads them many times.
+    found = F.struct(
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         per("word_chars", "n_words").alias("mean_word_chars"), per("n_symbols", "n_words").alias("symbols_per_word"),
         per("exclamations", "n_words").alias("exclamations_per_word"), per("capitals", "word_chars").alias("capital_share"),
         per("n_dup_lines", "n_lines").alias("dup_line_share"), per("n_repeat_words", "n_words").alias("repeat_word_share"),
         per("n_words", "n_lines").alias("words_per_line"),
     )
+    return counted.select(*carry, F.inline(F.array(found)))

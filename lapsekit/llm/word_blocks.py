@@ -40,11 +40,19 @@ class Words:
         return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
-    """Words are runs of anything but ASCII white space; a null text has none. `lower` folds A-Z only."""
+def whole_texts(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """The texts in one array of their own, null ones as empty.
+
+    The copy matters: some Arrow functions misread a slice that was cast to another type.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks() if texts.num_chunks != 1 else texts.chunk(0)
-    texts = texts.cast(pa.large_string()).fill_null("")
+    return texts.cast(pa.large_string()).fill_null("").take(pa.array(np.arange(len(texts))))
+
+
+def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
+    """Words are runs of anything but ASCII white space; a null text has none. `lower` folds A-Z only."""
+    texts = whole_texts(texts)
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     flat, offsets = lists.flatten(), lists.offsets.to_numpy()
     real = pc.greater(pc.binary_length(flat), 0)
