@@ -26,13 +26,13 @@ from lapsekit.session import checkpoint_root
 ITEMS = 5_000
 DIMENSIONS, SPARE = 192, 16
 #: Text that the directions are learned from, about. Document frequencies cover all documents.
-SAMPLE_BYTES = 32 << 20
+SAMPLE_BYTES = 8 << 20
 #: Passages for learning have this many words; for the search they are as long as the items, in steps.
 PASSAGE, STEP = 64, 16
-#: Steps that are summed at a time.
-STEPS_AT_ONCE = 4096
+#: Steps that are held at a time.
+STEPS_AT_ONCE = 8192
 #: A candidate has this cosine with the item and this much of the item's own length in its direction.
-MIN_COSINE, MIN_CONTAINED = 0.2, 0.4
+MIN_COSINE, MIN_CONTAINED = 0.4, 0.5
 COPIED, REWORDED, ANSWERED = 0.8, 0.6, 0.8
 ANSWER_WORDS = 6
 #: Not part of a word when at its ends.
@@ -72,7 +72,7 @@ def _bits(words: list[int]) -> dict[int, int]:
 
 @dataclass
 class LeakSearch:
-    """A block of items, ready to be searched for: word weights times directions, and the items' vectors."""
+    """A block of items, ready to be searched for: word weights times directions (zeros for other words), and the items' vectors."""
 
     vocabulary: pa.Array
     item_ids: list[int | None]
@@ -91,43 +91,43 @@ class LeakSearch:
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float]]:
         """Text, item, cosine and share of the item found, for each item in each text."""
         coded, starts = _coded(texts, self.vocabulary)
-        if not len(coded):
-            return
-        # Sums over steps of a text; the last step of each may be shorter.
+        # The last step of a text may be shorter than the others.
         steps = -(-np.diff(starts) // STEP)
         text = np.repeat(np.arange(len(steps)), steps)
-        step = np.arange(len(text)) - np.repeat(np.cumsum(steps) - steps, steps)
-        first = starts[text] + step * STEP
-        known = np.concatenate([[0], np.cumsum(coded < len(self.vocabulary))])
-        places = np.flatnonzero(coded < len(self.vocabulary))
+        first = starts[text] + (np.arange(len(text)) - np.repeat(np.cumsum(steps) - steps, steps)) * STEP
+        found: dict[tuple[int, int], tuple[float, float]] = {}
+        for low in range(0, len(text), STEPS_AT_ONCE):
+            end = low + STEPS_AT_ONCE + max(self.spans, default=0)
+            for row, item, span, cosine in self._candidates(coded, text[low:end], np.append(first, len(coded))[low : end + 1]):
+                if row < STEPS_AT_ONCE:
+                    key, begin = (int(text[low + row]), item), first[low + row]
+                    if found.get(key, (0.0, 0.0))[1] < COPIED:
+                        window = coded[begin : min(begin + (span + 1) * STEP, starts[key[0] + 1])].tolist()
+                        share = self.share_found(item, window)
+                        if share > found.get(key, (0.0, 0.0))[1]:
+                            found[key] = cosine, share
+        yield from ((*key, *scores) for key, scores in found.items())
+
+    def _candidates(self, coded: np.ndarray, text: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """First step, item, its steps and cosine, for passages that start at some steps; `first` has their first words and the end."""
+        # A row for each step, filled up with the place after the vocabulary, whose vector is zero.
+        places = first[:-1, None] + np.arange(STEP)
+        words = np.where(places < first[1:, None], coded[np.minimum(places, len(coded) - 1)], len(self.vocabulary))
         running = np.zeros((len(text), self.projection.shape[1]), np.float32)
-        lows = known[first]
-        some = np.flatnonzero(np.diff(np.append(lows, len(places))))
-        for i in range(0, len(some), STEPS_AT_ONCE):
-            part = some[i : i + STEPS_AT_ONCE]
-            end = lows[some[i + STEPS_AT_ONCE]] if i + STEPS_AT_ONCE < len(some) else len(places)
-            running[part] = np.add.reduceat(self.projection[coded[places[lows[part[0]] : end]]], lows[part] - lows[part[0]])
+        for column in words.T:
+            running += self.projection[column]
         longer, reach = running.copy(), 0
         for span, members in self.spans.items():
             # A passage of `span` + 1 steps that starts at any step holds an item of `span` steps whole.
-            for reach in range(reach + 1, span + 1):
+            for reach in range(reach + 1, min(span, len(text) - 1) + 1):
                 same = np.flatnonzero(text[reach:] == text[:-reach])
                 longer[same] += running[same + reach]
             length = np.linalg.norm(longer, axis=1)
             near = np.flatnonzero(length >= max(MIN_CONTAINED * self.lengths[members].min(), 1e-6))
-            found: dict[tuple[int, int], tuple[float, float]] = {}
-            for low in range(0, len(near), 1 << 14):
-                rows = near[low : low + (1 << 14)]
-                along = longer[rows] @ self.vectors[members].T
-                candidates = (along >= MIN_COSINE * length[rows, None]) & (along >= MIN_CONTAINED * self.lengths[members])
-                for at, item in zip(*np.nonzero(candidates)):
-                    row, key = rows[at], (int(text[rows[at]]), int(members[item]))
-                    if found.get(key, (0.0, 0.0))[1] < COPIED:
-                        window = coded[first[row] : min(first[row] + (span + 1) * STEP, starts[key[0] + 1])].tolist()
-                        share = self.share_found(key[1], window)
-                        if share > found.get(key, (0.0, 0.0))[1]:
-                            found[key] = float(along[at, item] / length[row]), share
-            yield from ((*key, *scores) for key, scores in found.items())
+            along = longer[near] @ self.vectors[members].T
+            candidates = (along >= MIN_COSINE * length[near, None]) & (along >= MIN_CONTAINED * self.lengths[members])
+            for at, item in zip(*np.nonzero(candidates)):
+                yield int(near[at]), int(members[item]), span, float(along[at, item] / length[near[at]])
 
     def share_found(self, item: int, window: list[int]) -> float:
         """How much of the item is in the passage, in order; 0 if that is no leak."""
@@ -170,16 +170,20 @@ def _outer(vocabulary: pa.Array, weights: np.ndarray, basis: np.ndarray):
 
 def _times(coded: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """AᵀA times `basis` for passages that lie end to end."""
-    passage = np.arange(len(coded)) // PASSAGE
-    known = coded < len(weights)
-    coded, passage = coded[known], passage[known]
     total = np.zeros_like(basis)
-    if len(coded):
-        cuts = np.flatnonzero(np.concatenate([[True], passage[1:] != passage[:-1]]))
-        weighted = weights[:, None] * basis
-        seen = np.add.reduceat(weighted[coded], cuts)
-        np.add.at(total, coded, weights[coded, None] * np.repeat(seen, np.diff(np.append(cuts, len(coded))), axis=0))
-    return total
+    weighted = weights[:, None] * basis
+    for low in range(0, len(coded), PASSAGE * 256):
+        part = coded[low : low + PASSAGE * 256]
+        places = np.flatnonzero(part < len(weights))
+        if len(places):
+            part, passage = part[places], places // PASSAGE
+            cuts = np.flatnonzero(np.diff(passage, prepend=-1))
+            seen = np.add.reduceat(weighted[part], cuts)
+            back = np.repeat(np.arange(len(cuts)), np.diff(np.append(cuts, len(part))))
+            order = np.argsort(part, kind="stable")
+            groups = np.flatnonzero(np.diff(part[order], prepend=-1))
+            total[part[order[groups]]] += np.add.reduceat(seen[back[order]], groups)
+    return total * weights[:, None]
 
 
 def learn_search(docs: DataFrame, item_ids: list[int | None], texts: list[str | None]) -> LeakSearch:
@@ -203,7 +207,7 @@ def learn_search(docs: DataFrame, item_ids: list[int | None], texts: list[str |
         own = sum((_times(np.array(x, np.int64), weights, basis) for x in items), np.zeros_like(basis))
         # The items weigh as much as all passages, however many there are.
         basis = np.linalg.svd(sum(x / max(np.linalg.norm(x), 1e-9) for x in (passages, own)), full_matrices=False)[0]
-    projection = (weights[:, None] * basis[:, :DIMENSIONS]).astype(np.float32)
+    projection = np.vstack([weights[:, None] * basis[:, :DIMENSIONS], np.zeros((1, min(width, DIMENSIONS)))]).astype(np.float32)
     vectors = np.stack([projection[x].sum(axis=0) for x in items]) if items else np.zeros((0, projection.shape[1]), np.float32)
     lengths = np.linalg.norm(vectors, axis=1)
     return LeakSearch(vocabulary, item_ids, items, projection, vectors / np.maximum(lengths, 1e-9)[:, None], lengths)
