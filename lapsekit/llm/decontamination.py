@@ -23,10 +23,11 @@ from lapsekit.llm.word_blocks import split_words, text_bytes, text_slices
 from lapsekit.session import checkpoint_root
 
 #: The benchmark is searched for in blocks of this many items, whose model takes a few MB.
-ITEMS = 5_000
+ITEMS = 1_000
 DIMENSIONS, SPARE = 192, 16
 #: Text that the directions are learned from, about. Document frequencies cover all documents.
 SAMPLE_BYTES = 8 << 20
+SAMPLE_PARTITIONS = 4
 #: Passages for learning have this many words; for the search they are as long as the items, in steps.
 PASSAGE, STEP = 64, 16
 #: Steps that are held at a time.
@@ -163,7 +164,7 @@ def _outer(vocabulary: pa.Array, weights: np.ndarray, basis: np.ndarray):
         for batch in text_slices(batches):
             coded, _ = _coded(batch["text"], vocabulary)
             total += _times(coded, weights, basis)
-        yield pa.RecordBatch.from_pydict({"word": np.arange(len(total)), "row": pa.array(list(total.astype(np.float64)), pa.list_(pa.float64()))})
+        yield pa.RecordBatch.from_pydict({"total": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
     return multiply
 
@@ -199,11 +200,10 @@ def learn_search(docs: DataFrame, item_ids: list[int | None], texts: list[str |
     width = min(DIMENSIONS + SPARE, max(len(vocabulary), 1))
     basis = np.linalg.qr(np.random.default_rng(1).standard_normal((len(vocabulary), width)))[0] if len(vocabulary) else np.zeros((0, width))
     share = int(min(1.0, SAMPLE_BYTES / max(text_bytes(docs), 1)) * 1_000_000)
-    sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).repartition(4).checkpoint()
+    sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).repartition(SAMPLE_PARTITIONS).checkpoint()
     for _ in range(2 if len(vocabulary) else 0):
-        rows = sample.mapInArrow(_outer(vocabulary, weights, basis), "word long, row array<double>").toPandas()
-        passages = np.zeros_like(basis)
-        np.add.at(passages, rows["word"].to_numpy(np.int64), np.stack(rows["row"].to_list()) if len(rows) else np.zeros((0, width)))
+        rows = sample.mapInArrow(_outer(vocabulary, weights, basis), "total binary").toLocalIterator()
+        passages = sum((np.frombuffer(x["total"], np.float32).reshape(basis.shape) for x in rows), np.zeros_like(basis))
         own = sum((_times(np.array(x, np.int64), weights, basis) for x in items), np.zeros_like(basis))
         # The items weigh as much as all passages, however many there are.
         basis = np.linalg.svd(sum(x / max(np.linalg.norm(x), 1e-9) for x in (passages, own)), full_matrices=False)[0]
