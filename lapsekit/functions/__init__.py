@@ -4,6 +4,8 @@ from lapsekit.functions.columns import (
     age_day_field,
     amount,
     calendar_days,
+    difference_round2,
+    mean_round2,
     money,
     net_amount,
     pct,
@@ -16,6 +18,8 @@ __all__ = [
     "age_day_field",
     "amount",
     "calendar_days",
+    "difference_round2",
+    "mean_round2",
     "money",
     "net_amount",
     "pct",

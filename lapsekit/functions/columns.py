@@ -39,6 +39,26 @@ def round2(col: str | Column) -> Column:
     return F.round(_c(col), 2).cast("double")
 
 
+def difference_round2(a: str | Column, b: str | Column) -> Column:
+    """``a - b`` of two exact amounts, rounded once.
+
+    Spark would narrow the difference of the widest decimals to 6 places before rounding;
+    one digit less before the point leaves room for all 12.
+    """
+    return round2(_c(a).cast("decimal(37,12)") - _c(b).cast("decimal(37,12)"))
+
+
+def mean_round2(total: str | Column, n: str | Column) -> Column:
+    """``total / n`` rounded half away from zero to 2 places on the exact quotient.
+
+    The hundredths are counted by whole division, since Spark narrows decimal quotients.
+    NULL when either is NULL or ``n`` is not positive.
+    """
+    exact, count = _c(total).cast("decimal(30,12)"), _c(n).cast("decimal(18,0)")
+    hundredths = F.call_function("div", F.abs(exact) * F.lit(200) + count, count * F.lit(2))
+    return F.when(count > 0, F.when(exact < 0, -hundredths).otherwise(hundredths) / F.lit(100.0))
+
+
 def ratio_round(numerator: str | Column, denominator: str | Column, places: int = 2) -> Column:
     """Integer numerator / positive integer denominator rounded half away from zero.
 

@@ -301,7 +301,7 @@ def customer_360(spark: SparkSession, path: str) -> DataFrame:
 
 def source_load_validate(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Validate the six tables, write clean and quarantine tables, return the counts."""
-    return validate.source_load_validate(spark, path, target or run_folder(spark, "source_load_validate"))
+    return validate.source_load_validate(spark, path, target or table_location(spark, "source_load_validate"))
 
 
 # Sketches and models

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsekit.plans import approx, cadence, customer360, geography, products, quality, service, tiers, value
+from lapsekit.plans import approx, cadence, customer360, geography, models, products, quality, service, tiers, value
 from lapsekit.sources.tables import Tables
 
 
@@ -28,6 +28,10 @@ def _analyses() -> dict[str, Callable[[Tables], DataFrame]]:
         "order_frequency_decline": lambda t: cadence.order_frequency_decline(t.purchase_orders),
         "reactivated_customers": lambda t: cadence.reactivated_customers(t.purchase_orders),
         "customer_risk_category": lambda t: tiers.customer_risk_category(t.accounts, t.purchase_orders, t.order_lines),
+        "customer_risk_category_order_grain": lambda t: tiers.customer_risk_category(
+            t.accounts, t.purchase_orders, t.order_lines, grain="order"
+        ),
+        "loyalty_candidates": lambda t: tiers.loyalty_candidates(t.accounts, t.purchase_orders, t.order_lines),
         "campaign_targets": lambda t: tiers.campaign_targets(t.accounts, t.purchase_orders, t.order_lines),
         "high_activity_customers": lambda t: tiers.high_activity_customers(
             t.accounts, t.purchase_orders, t.order_lines
@@ -97,6 +101,16 @@ def _analyses() -> dict[str, Callable[[Tables], DataFrame]]:
         "approx_distinct_buyers_monthly": lambda t: approx.approx_distinct_buyers_monthly(
             t.purchase_orders, t.order_lines, t.products
         ),
+        "customer_product_purchases": lambda t: products.customer_product_purchases(
+            t.accounts, t.purchase_orders, t.order_lines, t.products
+        ),
+        "purchase_pain_points": lambda t: products.purchase_pain_points(
+            t.accounts, t.purchase_orders, t.order_lines, t.products
+        ),
+        "recency_threshold_selection": lambda t: models.recency_threshold_selection(t.purchase_orders),
+        "customer_segments_kmeans": lambda t: models.customer_segments_kmeans(t.purchase_orders, t.order_lines),
+        "churn_propensity_model": lambda t: models.churn_propensity_model(t.accounts, t.purchase_orders, t.order_lines),
+        "approx_top_products": lambda t: approx.approx_top_products(t.order_lines),
         "order_value_percentiles": lambda t: approx.order_value_percentiles(
             t.accounts, t.purchase_orders, t.order_lines
         ),
