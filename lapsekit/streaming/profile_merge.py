@@ -7,7 +7,8 @@ not known yet are filed under a pending bucket and counted once the order arrive
 
 A batch then recomputes the profile of exactly the buckets it touched (through new
 orders or through lines naming a known order) from the logged orders and stored line
-totals of those buckets: per-batch work follows the touched buckets, not the history.
+totals of those buckets. To find the customers of a batch's lines, it also joins them with
+the whole order log.
 Recomputing from stored inputs also makes a batch that failed half-way safe to rerun.
 """
 
