@@ -33,7 +33,8 @@ PASSAGE, STEP = 64, 16
 #: Steps that are held at a time.
 STEPS_AT_ONCE = 8192
 #: A candidate has this cosine with the item and this much of the item's own length in its direction.
-MIN_COSINE, MIN_CONTAINED = 0.4, 0.5
+#: Both are low, as the words that a reworded item keeps may be its common ones, which weigh little.
+MIN_COSINE, MIN_CONTAINED = 0.1, 0.2
 COPIED, REWORDED, ANSWERED = 0.8, 0.6, 0.8
 ANSWER_WORDS = 6
 #: Not part of a word when at its ends.
@@ -86,6 +87,7 @@ class LeakSearch:
         sizes = np.array([len(x) for x in self.items])
         #: Items by the length of the passages that they are compared with, in steps.
         self.spans = {int(span): np.flatnonzero(np.ceil(sizes / STEP) == span) for span in np.unique(np.ceil(sizes / STEP)) if span}
+        self.words = [frozenset(x) for x in self.items]
         self.bits = [_bits(x) for x in self.items]
         self.answers = [_bits(x[-ANSWER_WORDS:]) for x in self.items]
 
@@ -133,6 +135,9 @@ class LeakSearch:
     def share_found(self, item: int, window: list[int]) -> float:
         """How much of the item is in the passage, in order; 0 if that is no leak."""
         size = len(self.items[item])
+        # At most the words that the passage has at all recur in order; few candidates have enough.
+        if size - len(self.words[item].difference(window)) < REWORDED * size:
+            return 0.0
         share = common_length(self.bits[item], size, window) / size
         if share < COPIED:
             answer = min(ANSWER_WORDS, size)

@@ -157,6 +157,20 @@ def test_leaks_also_reworded(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0 and find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_leaks_that_keep_few_words_and_the_answer(spark):
+    rnd = random.Random(12)
+    often = [1 / (i + 1) for i in range(len(WORDS))]
+    items = [rnd.choices(WORDS, often, k=40) for _ in range(200)]
+    texts = []
+    for item in items:
+        kept = {*rnd.sample(range(34), 18), *range(34, 40)}
+        changed = [x if k in kept else rnd.choices(WORDS, often)[0] for k, x in enumerate(item)]
+        texts.append(" ".join(rnd.choices(WORDS, often, k=70) + changed + rnd.choices(WORDS, often, k=70)))
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = {(x["doc_id"], x["item_id"]) for x in find_leaks(table(spark, texts), benchmark).collect()}
+    assert {(i, i) for i in range(len(items))} <= found
+
+
 def test_packing_is_an_exact_round_trip(spark):
     from tokenizers import Tokenizer
 
