@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,8 @@ from lapsekit.session import checkpoint_root
 
 #: Pages of these hosts and paths are let in or kept out; the longest that fits decides.
 SITE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-#: Words that mark a host as junk where no site rule fits.
-JUNK_HOST_WORDS = ("casino", "pills", "porn", "spam", "viagra")
+#: Where no site rule fits: words that mark a host as junk, by category, and harmless uses of them.
+HOST_WORDS = json.loads(resources.files("lapsekit.llm").joinpath("host_words.json").read_text("utf-8"))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -102,5 +104,6 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the address of each page lets it in, and by which rule."""
-    rules = [host_rule(name, verdict) for name, verdict in SITE_RULES.items()] + [word_rule(x, "block") for x in JUNK_HOST_WORDS]
+    rules = [host_rule(name, verdict) for name, verdict in SITE_RULES.items()]
+    rules += [word_rule(x, "allow" if kind == "harmless" else "block") for kind, words in HOST_WORDS.items() for x in words]
     return judge_urls(read_table(spark, folder, "pages"), rules).select("page_id", "host", "path", "rule", "verdict", "word")

@@ -7,9 +7,10 @@ their regular expressions run.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,8 +47,8 @@ def host_rule(name: str, verdict: str) -> UrlRule:
 
 
 def word_rule(word: str, verdict: str) -> UrlRule:
-    """Fits hosts that have `word` between dots and hyphens. Any host rule wins over it."""
-    return UrlRule(word, verdict, rf"\A[^/]*(?<![a-z0-9]){re.escape(word)}(?![a-z0-9])", (word,), len(word), False)
+    """Fits hosts that have `word`, or several joined by dots or hyphens, between dots and hyphens. Longer ones win, and any host rule."""
+    return UrlRule(word, verdict, rf"\A[^/]*(?<![a-z0-9]){re.escape(word)}(?![a-z0-9])", tuple(_tokens(word)), len(word), False)
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -58,11 +59,11 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 def _rule_table(urls: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     """A row for each rule and token; a rule without one has the empty token."""
-    rows = F.array(*(
-        F.struct(F.lit(x.name).alias("name"), F.lit(x.verdict).alias("verdict"), F.lit(x.pattern).alias("pattern"), F.lit(x.rank).alias("rank"),
-                 F.lit(x.by_host).alias("by_host"), F.array(*map(F.lit, x.tokens or ("",))).alias("tokens"))
-        for x in rules
-    ))
+    # One literal for all rules; a column for each of their fields would take seconds to build.
+    rows = F.from_json(
+        F.lit(json.dumps([{**asdict(x), "tokens": x.tokens or ("",)} for x in rules])),
+        "array<struct<name string, verdict string, pattern string, rank int, by_host boolean, tokens array<string>>>",
+    )
     table = urls.sparkSession.range(1, numPartitions=1).select(F.inline(rows))
     return table.select("name", "verdict", "pattern", "rank", "by_host", F.explode("tokens").alias("token"))
 

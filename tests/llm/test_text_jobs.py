@@ -21,6 +21,7 @@ from lapsekit.llm.near_duplicates import near_duplicate_groups, one_of_each_grou
 from lapsekit.llm.ngram_model import score_texts
 from lapsekit.llm.packing import pack_documents
 from lapsekit.llm.phrases import remove_repeated_passages
+from lapsekit.llm.queries import page_verdicts
 from lapsekit.llm.text_statistics import MEASURES, text_statistics
 from lapsekit.llm.url_rules import host_rule, judge_urls, word_rule
 from lapsekit.llm.word_blocks import split_words
@@ -202,6 +203,19 @@ def test_url_rules(spark):
     assert judge_urls(pages, []).where("verdict = 'allow'").count() == 2 * len(urls)
 
 
+def test_junk_hosts_of_every_category(spark, scratch):
+    junk = {
+        "sports-betting.example.net": "betting", "www.poker.example.com": "poker", "adult.example.com": "adult", "xxx-films.example.net": "xxx",
+        "stats.doubleclick.net": "doubleclick", "ads.example.com": "ads", "canadian-pharmacy.example.com": "canadian-pharmacy",
+        "cialis.example.net": "cialis", "payday-loans.example.com": "payday-loans",
+    }
+    fine = {"adult-education.example.com": "adult-education", "essex.example.com": None, "downloads.example.net": None, "race-track.example.com": None}
+    urls = [(i, f"http://{x}/a") for i, x in enumerate([*junk, *fine])]
+    spark.createDataFrame(urls, "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    found = {x["host"]: (x["word"], x["verdict"]) for x in page_verdicts(spark, scratch).collect()}
+    assert found == {k: (v, "block") for k, v in junk.items()} | {k: (v, "allow") for k, v in fine.items()}
+
+
 def _cheapest(roles, state=0):
     """Every way through, tried out."""
     if not roles:
