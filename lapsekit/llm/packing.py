@@ -5,6 +5,9 @@ a window takes from every queue its share, and the fraction of a token that it c
 owed to the next one. With the queues' totals known, what a queue has given after any number of
 windows is a formula. So every document can work out where its tokens go, on any task, and the
 deficits carry across windows and partitions without a pass over the windows.
+
+Where there are many sources, small ones form groups. A group is a queue whose tokens come from its
+members in the same way, window by window.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from lapsekit.session import checkpoint_root
 
 END = 0
 WINDOW_SEQUENCES = 64
-#: The largest sources have queues of their own; all others share one.
+#: So many queues are drawn on at a time; with more sources, all but the largest are in groups of this size.
 QUEUES = 256
 #: Pieces of text whose ids a task remembers.
 REMEMBERED = 300_000
@@ -129,6 +132,18 @@ class Schedule:
                 return window
             window = window - late + early
 
+    def draw(self, queue: np.ndarray, at: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Where `n` tokens from place `at` of each queue go, in pieces: row, start in it, position and length."""
+        row, window = _spread(self.window_of(queue, at), self.window_of(queue, at + n - 1))
+        before, after = self.given(window), self.given(window + 1)
+        rows, own = np.arange(len(row)), queue[row]
+        start = np.maximum(at[row], before[rows, own])
+        end = np.minimum(at[row] + n[row], after[rows, own])
+        others = np.cumsum(after - before, axis=1)[rows, own] - (after - before)[rows, own]
+        position = before.sum(axis=1) + others + start - before[rows, own]
+        some = end > start
+        return row[some], (start - at[row])[some], position[some], (end - start)[some]
+
     def sequence_of(self, position: np.ndarray) -> np.ndarray:
         return np.where(position < self.full * self.length, position // self.length, self.full - 1 + np.searchsorted(self.tail, position, "right"))
 
@@ -137,6 +152,39 @@ class Schedule:
         return np.where(sequence < self.full, sequence * self.length, self.tail[over])
 
 
+class GroupedSchedule(Schedule):
+    """A schedule for any number of queues. In a group, queues that run out at about the same time take turns."""
+
+    def __init__(self, totals: np.ndarray, weights: np.ndarray, length: int, window: int):
+        #: For each round of grouping: every queue's new number and its place in its group, the first group's number, and the groups.
+        self.rounds: list[tuple[np.ndarray, np.ndarray, int, list[Schedule]]] = []
+        while len(totals) > QUEUES:
+            order = np.argsort(-weights, kind="stable")
+            alone, rest = order[: QUEUES // 2], order[QUEUES // 2 :]
+            rest = rest[np.argsort((totals / weights)[rest], kind="stable")]
+            groups = [rest[i : i + QUEUES] for i in range(0, len(rest), QUEUES)]
+            number, member = np.zeros(len(totals), np.int64), np.zeros(len(totals), np.int64)
+            number[alone] = np.arange(len(alone))
+            number[rest], member[rest] = len(alone) + np.arange(len(rest)) // QUEUES, np.arange(len(rest)) % QUEUES
+            self.rounds.append((number, member, len(alone), [Schedule(totals[x], weights[x], length, window) for x in groups]))
+            totals, weights = (np.concatenate([x[alone], [x[group].sum() for group in groups]]) for x in (totals, weights))
+        super().__init__(totals, weights, length, window)
+
+    def draw(self, queue: np.ndarray, at: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        row, start = np.arange(len(at)), np.zeros(len(at), np.int64)
+        for number, member, first, groups in self.rounds:
+            new = number[queue]
+            alone = new < first
+            parts = [(row[alone], start[alone], new[alone], at[alone], n[alone])]
+            for group in np.unique(new[~alone]):
+                own = np.flatnonzero(new == group)
+                piece, begin, position, size = groups[group - first].draw(member[queue[own]], at[own], n[own])
+                parts.append((row[own[piece]], start[own[piece]] + begin, np.full(len(piece), group), position, size))
+            row, start, queue, at, n = map(np.concatenate, zip(*parts))
+        piece, begin, position, size = super().draw(queue, at, n)
+        return row[piece], start[piece] + begin, position, size
+
+
 def _spread(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All numbers from first to last of each row, and the row of each."""
     n = last - first + 1
@@ -144,30 +192,23 @@ def _spread(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return row, first[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
 
 
-def _place(schedule: Schedule, kind: type):
+def _place(schedule: Schedule, queues: np.ndarray, kind: type):
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for cut in range(0, batch.num_rows, 500):
-                yield _placed(schedule, kind, batch.slice(cut, 500))
+                yield _placed(schedule, queues, kind, batch.slice(cut, 500))
 
     return place
 
 
-def _placed(schedule: Schedule, kind: type, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _placed(schedule: Schedule, queues: np.ndarray, kind: type, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """`queues` has the ids of all queues in the schedule's order."""
     queue, at, n = (batch[x].to_numpy() for x in ("queue", "at", "n"))
-    doc, window = _spread(schedule.window_of(queue, at), schedule.window_of(queue, at + n - 1))
-    before, after = schedule.given(window), schedule.given(window + 1)
-    rows, own = np.arange(len(doc)), queue[doc]
-    start = np.maximum(at[doc], before[rows, own])
-    end = np.minimum(at[doc] + n[doc], after[rows, own])
-    others = np.cumsum(after - before, axis=1)[rows, own] - (after - before)[rows, own]
-    position = before.sum(axis=1) + others + start - before[rows, own]
-    some = end > start
-    doc, start, end, position = doc[some], start[some], end[some], position[some]
-    piece, sequence = _spread(schedule.sequence_of(position), schedule.sequence_of(position + end - start - 1))
+    doc, start, position, size = schedule.draw(np.searchsorted(queues, queue), at, n)
+    piece, sequence = _spread(schedule.sequence_of(position), schedule.sequence_of(position + size - 1))
     first = np.maximum(position[piece], schedule.start_of(sequence))
-    last = np.minimum((position + end - start)[piece], schedule.start_of(sequence + 1))
-    doc, begins = doc[piece], start[piece] + first - position[piece] - at[doc[piece]]
+    last = np.minimum((position + size)[piece], schedule.start_of(sequence + 1))
+    doc, begins = doc[piece], start[piece] + first - position[piece]
     ids = [np.frombuffer(x.as_buffer(), kind) for x in batch["ids"]]
     cut = [ids[d][a : a + k].astype("<u4").tobytes() for d, a, k in zip(doc.tolist(), begins.tolist(), (last - first).tolist())]
     return pa.RecordBatch.from_pydict({
@@ -183,7 +224,8 @@ def pack_documents(
 
     `tokenizer` is a `tokenizers` file that every executor can read. `mixture` gives the relative
     share of sources (1 where none is given) for as long as they last; by default each source has
-    its share of all tokens, and all end together.
+    its share of all tokens, and all end together. With more than `QUEUES` sources, a small one has its
+    share over several windows instead of in each, so that its documents are not cut into single tokens.
 
     Returns one row per piece of a document: doc_id, start (its tokens before), length, doc_tokens
     (with the end, id 0), sequence_id, offset in the sequence, and ids (little-endian unsigned
@@ -200,23 +242,21 @@ def pack_documents(
         _encode(tokenizer), "doc_id long, source string, part int, before long, n long, ids binary"
     ).checkpoint()
     parts = tokens.groupBy("source", "part").agg(F.sum("n").alias("n"))
-    largest = parts.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source").limit(QUEUES - 1).collect()
-    number = {row["source"]: i for i, row in enumerate(largest)}
-    names = docs.sparkSession.createDataFrame([(k, v) for k, v in number.items()], "source string, queue int")
-    parts = parts.alias("p").join(F.broadcast(names).alias("q"), F.expr("p.source <=> q.source"), "left").select(
-        "p.source", "part", "n", F.coalesce("queue", F.lit(len(number))).alias("queue")
-    )
-    earlier = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("source", "part", "queue", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"), "n")
-    sums = {row["queue"]: row["n"] for row in parts.groupBy("queue").agg(F.sum("n").alias("n")).collect()}
-    totals = np.array([sums[i] for i in range(len(sums))], np.int64)
-    shares = totals.astype(float)
-    if mixture is not None:
-        shares = np.array([mixture.get(row["source"], 1.0) for row in largest] + [1.0] * (len(sums) - len(largest)))
-    schedule = Schedule(totals, shares, length, length * window_sequences)
+    weights = docs.sparkSession.createDataFrame([(k, float(v)) for k, v in (mixture or {}).items()], "source string, weight double")
+    sources = parts.groupBy("source").agg(F.sum("n").alias("n")).alias("s").join(weights.alias("w"), F.expr("s.source <=> w.source"), "left")
+    # Ids rise in this order, with gaps.
+    sources = sources.select("s.source", "n", F.coalesce("weight", F.lit(1.0)).alias("weight")).orderBy(F.desc("n"), "source")
+    sources = sources.withColumn("queue", F.monotonically_increasing_id()).checkpoint()
+    queues = sources.select("queue", "n", "weight").toArrow().sort_by("queue")
+    totals = queues["n"].to_numpy()
+    shares = totals.astype(float) if mixture is None else queues["weight"].to_numpy()
+    schedule = GroupedSchedule(totals, shares, length, length * window_sequences)
+    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("source", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")).alias("p")
+    parts = parts.join(sources.alias("s"), F.expr("p.source <=> s.source")).select("p.source", "part", "offset", "queue")
     placed = tokens.alias("t").join(parts.alias("p"), F.expr("t.source <=> p.source AND t.part = p.part")).select(
         "doc_id", "queue", (F.col("before") + F.col("offset")).alias("at"), "t.n", "ids"
     )
     return placed.mapInArrow(
-        _place(schedule, kind), "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+        _place(schedule, queues["queue"].to_numpy(), kind), "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     )

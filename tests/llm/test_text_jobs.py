@@ -190,6 +190,23 @@ def test_packing_is_an_exact_round_trip(spark):
         assert [at for at, _ in sorted(parts)] == ends[:-1].tolist() and ends[-1] <= 64
 
 
+@pytest.mark.parametrize("mixture", [None, {"s7": 20.0}])
+def test_packing_mixes_any_number_of_sources(spark, mixture):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = spark.range(0, 2400, numPartitions=4).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("a b "), 20).alias("text"), F.concat(F.lit("s"), (F.col("id") / 4).cast("int")).alias("source")
+    )
+    pieces = pack_documents(docs, path, length=64, mixture=mixture, window_sequences=8).drop("ids").toPandas()
+    assert pieces["length"].sum() == pieces.groupby("doc_id")["doc_tokens"].first().sum()
+    for whole, place in (("doc_id", "start"), ("sequence_id", "offset")):  # without gaps and overlaps
+        lengths = pieces.sort_values([whole, place]).groupby(whole)["length"]
+        assert (lengths.cumsum() - pieces["length"] == pieces[place]).all()
+    source, middle = pieces["doc_id"] // 4, pieces["sequence_id"].max() // 2
+    early = pieces["length"].where(pieces["sequence_id"] < middle, 0).groupby(source).sum() / pieces["length"].groupby(source).sum()
+    assert len(early) == 600 and early.drop(7).between(0.4, 0.6).all()
+    assert early[7] == 1 if mixture else 0.4 < early[7] < 0.6
+
+
 def test_url_rules(spark):
     rules = [host_rule("org/", "allow"), host_rule("example.org/en/1", "block"), word_rule("pills", "block")]
     urls = {
