@@ -19,15 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsekit.llm.word_blocks import split_words, text_bytes, text_slices
+from lapsekit.llm.word_blocks import split_words, text_slices
 from lapsekit.session import checkpoint_root
 
 #: The benchmark is searched for in blocks of this many items, whose model takes a few MB.
 ITEMS = 1_000
 DIMENSIONS, SPARE = 192, 16
-#: Text that the directions are learned from, about. Document frequencies cover all documents.
-SAMPLE_BYTES = 8 << 20
-SAMPLE_PARTITIONS = 4
+#: The partitions' sums, of a few MB each, are added up in so many tasks before the driver reads them.
+SUMS = 8
 #: Passages for learning have this many words; for the search they are as long as the items, in steps.
 PASSAGE, STEP = 64, 16
 #: Steps that are held at a time.
@@ -169,11 +168,21 @@ def _outer(vocabulary: pa.Array, weights: np.ndarray, basis: np.ndarray):
         for batch in text_slices(batches):
             coded, _ = _coded(batch["text"], vocabulary)
             total += _times(coded, weights, basis)
-        yield pa.RecordBatch.from_pydict({"total": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+        yield pa.RecordBatch.from_pydict({"total": pa.array([total.tobytes()], pa.binary())})
 
     return multiply
 
 
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = None
+    for batch in batches:
+        for x in batch["total"]:
+            part = np.frombuffer(x.as_buffer(), np.float32)
+            total = part.astype(float) if total is None else total + part
+    if total is not None:
+        yield pa.RecordBatch.from_pydict({"total": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+
 def _times(coded: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """AᵀA times `basis` for passages that lie end to end."""
     total = np.zeros_like(basis)
@@ -193,7 +202,7 @@ def _times(coded: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndar
 
 
 def learn_search(docs: DataFrame, item_ids: list[int | None], texts: list[str | None]) -> LeakSearch:
-    """Word weights from all documents and directions from a sample of them and all items."""
+    """Word weights and directions from all documents and items."""
     ids, starts, own = _vocabulary(pa.array(texts, pa.string()))
     vocabulary = own.filter(pc.greater(pc.binary_length(own), 0)).unique().sort()
     coded, starts = _coded(pa.array(texts, pa.string()), vocabulary)
@@ -204,10 +213,9 @@ def learn_search(docs: DataFrame, item_ids: list[int | None], texts: list[str |
     weights = np.log((1 + seen.max(initial=0)) / (1 + seen[:-1])) + 1e-3
     width = min(DIMENSIONS + SPARE, max(len(vocabulary), 1))
     basis = np.linalg.qr(np.random.default_rng(1).standard_normal((len(vocabulary), width)))[0] if len(vocabulary) else np.zeros((0, width))
-    share = int(min(1.0, SAMPLE_BYTES / max(text_bytes(docs), 1)) * 1_000_000)
-    sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).repartition(SAMPLE_PARTITIONS).checkpoint()
     for _ in range(2 if len(vocabulary) else 0):
-        rows = sample.mapInArrow(_outer(vocabulary, weights, basis), "total binary").toLocalIterator()
+        sums = docs.select("text").mapInArrow(_outer(vocabulary, weights.astype(np.float32), basis.astype(np.float32)), "total binary")
+        rows = sums.repartition(SUMS).mapInArrow(_added, "total binary").toLocalIterator()
         passages = sum((np.frombuffer(x["total"], np.float32).reshape(basis.shape) for x in rows), np.zeros_like(basis))
         own = sum((_times(np.array(x, np.int64), weights, basis) for x in items), np.zeros_like(basis))
         # The items weigh as much as all passages, however many there are.
