@@ -5,7 +5,8 @@
 2. Every document is cut into overlapping passages. Those that point the same way as an item in
    that latent space, by cosine, are candidates.
 3. A candidate is a leak if most of the item's words recur in it in order (longest common
-   subsequence), or half of them and also the answer: the item's last words.
+   subsequence), or 60% of them and also the answer: the item's last words. Half of them would not
+   do, as a short item's common words recur that often in unrelated texts.
 """
 
 from __future__ import annotations
