@@ -25,9 +25,9 @@ from lapsekit.llm.components import connected_components
 from lapsekit.llm.word_blocks import hash_words, mix, split_words, text_slices
 from lapsekit.session import checkpoint_root
 
-#: Two texts of similarity 0.8 agree on no band with probability (1 - 0.8 ** 4) ** 32, or 5e-8.
-BANDS, ROWS = 32, 4
-SAMPLES = BANDS * ROWS
+SAMPLES = 128
+#: Two texts at the limit of similarity agree on no band with this probability at most.
+MISSED = 2e-6
 SKETCH_BITS = 1024
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 32, (SAMPLES, 1), np.uint32) | np.uint32(1)
 _SHIFTS = np.random.default_rng(8).integers(1, 1 << 32, (SAMPLES, 1), np.uint32)
@@ -54,25 +54,33 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
-def _signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def band_rows(similarity: float) -> int:
+    """How many samples a band can have: 4 for a similarity of 0.8, fewer for less."""
+    for rows in (4, 2, 1):
+        if (1 - similarity**rows) ** (SAMPLES // rows) <= MISSED:
+            return rows
+    raise ValueError(f"similarity must be 0.1 or more, not {similarity}")
+
+
+def _signature(shingles: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Band keys and odd sketch of a set."""
     least = np.full(SAMPLES, np.uint32(0xFFFFFFFF))
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     for i in range(0, len(short), 4096):  # a piece stays in the processor's cache
         np.minimum(least, ((short[i : i + 4096] ^ _SHIFTS) * _FACTORS).min(axis=1), out=least)
     samples = mix(least.astype(np.uint64) + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(40)))
-    keys = np.zeros(BANDS, np.uint64)
-    for column in samples.reshape(BANDS, ROWS).T:
+    keys = np.zeros(SAMPLES // rows, np.uint64)
+    for column in samples.reshape(-1, rows).T:
         keys = keys * np.uint64(0xD6E8FEB86659FD93) + column
     parity = np.bincount((samples % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
     return mix(keys).view(np.int64), np.packbits(parity.astype(np.uint8)).view(np.int64)
 
 
-def _sign(size: int):
+def _sign(size: int, rows: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = shingle_sets(batch["text"], size)
-            signed = [_signature(x) if len(x) else (None, None) for x in sets]
+            signed = [_signature(x, rows) if len(x) else (None, None) for x in sets]
             nodes = [int(mix(np.array([mix(x).sum()]) + np.uint64(len(x))).view(np.int64)[0]) if len(x) else None for x in sets]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "text_key": batch["text_key"], "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
@@ -120,6 +128,8 @@ def _distance(a: Column, b: Column) -> Column:
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Group texts that a chain of links connects; a link is a Jaccard similarity of at least `similarity`.
 
+    `similarity` can be 0.1 or more; the lower it is, the more candidates there are.
+
     Returns one row per input row: doc_id, text_key (a hash of the text), n_shingles, group_key (null
     without words) and component_id, the smallest doc_id of the group.
 
@@ -130,7 +140,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
     signed = docs.mapInArrow(
-        _sign(shingle_words), "doc_id long, text_key long, n_shingles long, node long, bands array<long>, sketch array<long>"
+        _sign(shingle_words, band_rows(similarity)), "doc_id long, text_key long, n_shingles long, node long, bands array<long>, sketch array<long>"
     ).checkpoint()
     nodes = signed.where("node is not null").groupBy("node").agg(
         F.first("bands").alias("bands"), F.first("sketch").alias("sketch"), F.min("text_key").alias("text_key")

@@ -97,6 +97,14 @@ def test_near_duplicates(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_low_similarity(spark):
+    pairs = [([f"a{i}x{k}" for k in range(60)], [f"a{i}x{k}" for k in range(28, 88)]) for i in range(60)]  # 32 of 88 words in common
+    found = near_duplicate_groups(table(spark, [" ".join(x) for pair in pairs for x in pair]), 1, 0.35).collect()
+    assert all(x["component_id"] == x["doc_id"] // 2 * 2 for x in found)
+    with pytest.raises(ValueError):
+        near_duplicate_groups(table(spark, ["a"]), 1, 0.01)
+
+
 @pytest.mark.parametrize("block_bytes", [2_000, 1 << 20])
 def test_repeated_passages(spark, block_bytes):
     texts, size = odd_texts(), 13
