@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             small.select(F.col("root").alias("node"), F.col("least").alias("root"))
             .union(least.select("node", "least"))
             .where("node != root").distinct().checkpoint()
-        )
+        )
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
         if now == before:
             return edges

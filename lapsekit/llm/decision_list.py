@@ -109,13 +109,13 @@ def learn_decision_list(labelled: DataFrame, measures: Sequence[str]) -> list[Ru
     """
     rows = labelled.where(F.col("quality").isNotNull()).select(
         *measures, (F.col("quality") == 0).alias("bad"), (F.pmod(F.xxhash64("doc_id"), F.lit(3)) != 0).alias("grows")
-    ).dropna()
+    ).dropna()
     cuts = _thresholds(rows, measures)
     if not any(cuts.values()):
         return []
     bins = F.array(*(
         F.struct(F.lit(x).alias("measure"), sum((F.col(x) > t).cast("int") for t in cuts[x]).alias("bin")) for x in measures if cuts[x]
-    ))
+    ))
     rest = rows.withColumn("bins", bins).checkpoint()
     rules: list[Rule] = []
     while True:

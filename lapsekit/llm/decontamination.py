@@ -247,7 +247,7 @@ def _pairs(search: LeakSearch):
             yield pa.RecordBatch.from_pydict({
                 "doc_id": ids, "item_id": pa.array([search.item_ids[x[1]] for x in found], pa.int64()),
                 "cosine": pa.array([x[2] for x in found], pa.float64()), "share_found": pa.array([x[3] for x in found], pa.float64()),
-            })
+            })
 
     return pairs
 

@@ -86,7 +86,7 @@ def _sign(size: int, rows: int):
                 "doc_id": batch["doc_id"], "text_key": batch["text_key"], "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
                 "node": pa.array(nodes, pa.int64()), "bands": pa.array([x for x, _ in signed], pa.list_(pa.int64())),
                 "sketch": pa.array([x for _, x in signed], pa.list_(pa.int64())),
-            })
+            })
 
     return sign
 
@@ -160,7 +160,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
         return (
             pairs.distinct().join(sketches, "node").join(other, "other")
             .select("node", "other", _distance(F.col("sketch"), F.col("other_sketch")).alias("distance")).where(F.col("distance") <= far)
-        )
+        )
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         other = sets.select(F.col("node").alias("other"), F.col("shingles").alias("other_shingles"))
@@ -191,7 +191,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
     return placed.join(smallest, "root", "left").select(
         "doc_id", "text_key", "n_shingles", F.col("root").alias("group_key"),
         F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"),
-    )
+    )
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -205,7 +205,7 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 5, similarity: float
     rows = docs.select(
         F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
         F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)).alias("has_words"),
-    )
+    )
     same = F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("text_key") == F.col("chosen_key"))
     kept = rows.where("has_words").join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text_key"])
     return kept.union(rows.where("not has_words")).select("document.*")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lapsekit.llm.word_blocks import (
     BLOCK_BYTES, SHARD_BYTES, block_of, hash_words, mix, pack, shard_slices, split_words, text_bytes, unpack,
-)
+)
 from lapsekit.session import checkpoint_root
 
 #: Steps per power of two when held-out tokens are summed by the size of their estimates.
@@ -88,7 +88,7 @@ def _answer(table: pa.Table) -> pa.Table:
     return pa.table({
         "block": table["block"], "shard": table["shard"],
         "totals": pa.array([pack(x) for x in np.split(totals, cuts)], pa.binary()), "kinds": pa.array(kinds),
-    })
+    })
 
 
 def _own(block: _Block, kind: np.ndarray) -> np.ndarray:
@@ -137,7 +137,7 @@ def _look_up(n_shards: int):
             "doc_ids": [table["doc_id"].to_pylist()], "starts": [pack(block.starts)],
             "words": [pack(words)], "pairs": [pack(pairs)], "ends": [int(of_word[0])],
             "n_trained": [int(trained.sum())], "n_kinds": [int(new_words)], "cells": [held], "held": [cells[held]],
-        })
+        })
 
     return look_up
 
@@ -153,7 +153,7 @@ def learn_weights(cells: np.ndarray, held: np.ndarray, n_tokens: int, n_kinds: i
         np.full(len(cells), 1 / (n_kinds + 1)),
         np.where(size > 0, 2.0 ** ((size - 1) / STEPS), 0) / max(n_tokens, 1),
         np.where(share > 0, 2.0 ** (-(share - 1) / STEPS), 0),
-    ], axis=1)
+    ], axis=1)
     weights = np.full((65, 3), 1 / 3)
     weights[0] = 0.5, 0.5, 0
     seen = np.bincount(bucket, held, minlength=65)[:, None]
@@ -184,7 +184,7 @@ def _score(weights: np.ndarray, n_tokens: int, n_kinds: int):
                     "n_known": np.add.reduceat((words > 0).astype(np.int64), starts[:-1]),
                     "train_tokens": np.full(len(starts) - 1, n_tokens),
                     "base_score": np.add.reduceat(base, starts[:-1]), "score": np.add.reduceat(np.log10(chance), starts[:-1]),
-                })
+                })
 
     return score
 
@@ -209,7 +209,7 @@ def score_texts(docs: DataFrame, train: Column, block_bytes: int = BLOCK_BYTES)
     counted = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _look_up(n_shards),
         "doc_ids array<long>, starts binary, words binary, pairs binary, ends long, n_trained long, n_kinds long, cells array<long>, held array<long>",
-    ).checkpoint()
+    ).checkpoint()
     n_tokens, n_kinds = counted.agg(F.sum("n_trained"), F.sum("n_kinds")).first()
     # At most 65 buckets of LEVELS x LEVELS cells, whatever the corpus.
     cells = counted.select(F.explode(F.arrays_zip("cells", "held")).alias("x")).groupBy("x.cells").agg(F.sum("x.held").alias("held")).toPandas()

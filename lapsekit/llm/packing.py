@@ -94,7 +94,7 @@ def _encode(path: str):
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "source": batch["source"], "part": batch["part"],
                 "before": pa.array(before, pa.int64()), "n": np.diff(starts), "ids": pa.array(packed, pa.binary()),
-            })
+            })
 
     return encode
 
@@ -214,7 +214,7 @@ def _placed(schedule: Schedule, queues: np.ndarray, kind: type, batch: pa.Record
     return pa.RecordBatch.from_pydict({
         "doc_id": batch["doc_id"].take(pa.array(doc)), "start": begins, "length": last - first, "doc_tokens": n[doc],
         "sequence_id": sequence, "offset": first - schedule.start_of(sequence), "ids": pa.array(cut, pa.binary()),
-    })
+    })
 
 
 def pack_documents(

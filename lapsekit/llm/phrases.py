@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lapsekit.llm.word_blocks import (
     BLOCK_BYTES, SHARD_BYTES, Words, block_of, hash_words, mix, pack, shard_slices, split_words, text_bytes, unpack,
-)
+)
 
 #: Stands for a missing doc_id: later than every real one.
 NO_ID = np.iinfo(np.int64).max
@@ -71,7 +71,7 @@ def _ask(size: int, n_shards: int):
             "shard": pa.array([i for i, _ in parts], pa.int64()),
             "windows": pa.array([pack(block.keys[s]) for _, s in parts], pa.binary()),
             "smallest": pa.array([pack(block.smallest[s]) for _, s in parts], pa.binary()),
-        })
+        })
 
     return ask
 
@@ -92,7 +92,7 @@ def _answer(table: pa.Table) -> pa.Table:
     return pa.table({
         "block": table["block"], "shard": table["shard"],
         "earlier": pa.array([pack(x) for x in np.split(found ^ docs, cuts)], pa.binary()),
-    })
+    })
 
 
 def _covered(block: _Block, earliest: np.ndarray, size: int) -> np.ndarray:
@@ -188,7 +188,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, carry: tuple[str,
     blocks = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), "text", block_of(docs, n_blocks).alias("block"),
         *(F.col(name).alias(f"carried_{i}") for i, name in enumerate(carry)),
-    )
+    )
     asked = blocks.groupBy("block").applyInArrow(_ask(size, n_shards), "block long, shard long, windows binary, smallest binary")
     answers = asked.groupBy("shard").applyInArrow(_answer, "block long, shard long, earlier binary")
     types = "".join(f", carried_{i} {docs.schema[name].dataType.simpleString()}" for i, name in enumerate(carry))

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from lapsekit.llm import ngram_model, phrases
 from lapsekit.llm.decision_list import judge_documents
 from lapsekit.llm.decontamination import find_leaks
+from lapsekit.llm.filter_audit import audit_filters
 from lapsekit.llm.language import identify_language
 from lapsekit.llm.near_duplicates import near_duplicate_groups
 from lapsekit.llm.packing import pack_documents
+from lapsekit.llm.personal_data import KINDS, find_personal_data
 from lapsekit.llm.role_repair import format_conversations
 from lapsekit.llm.rule_ensemble import learn_score
-from lapsekit.llm.text_statistics import MEASURES, text_statistics
+from lapsekit.llm.text_statistics import MEASURES, SPACES, text_statistics
 from lapsekit.llm.url_rules import host_rule, judge_urls, word_rule
 from lapsekit.session import checkpoint_root
 
@@ -79,7 +81,7 @@ def rule_judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("passes")).alias("kept"),
-    )
+    )
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,3 +109,30 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = [host_rule(name, verdict) for name, verdict in SITE_RULES.items()]
     rules += [word_rule(x, "allow" if kind == "harmless" else "block") for kind, words in HOST_WORDS.items() for x in words]
     return judge_urls(read_table(spark, folder, "pages"), rules).select("page_id", "host", "path", "rule", "verdict", "word")
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters (short, repetitive, shouting, symbols, copies) remove per language, in every order of them."""
+    words = F.array_remove(F.split("text", SPACES), "")
+    conditions = {
+        "A": F.size(words) < 200,
+        "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+        "C": 100 * F.length(F.regexp_replace("text", "[^A-Z]+", "")) > 3 * F.length("text"),
+        "D": F.col("text").rlike(r"[#$%&*|]"),
+    }
+    tables = (read_table(spark, folder, x) for x in ("documents", "labels"))
+    return audit_filters(*tables, conditions, part=F.coalesce("lang", F.lit("")), copies="E")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data: counts and digest of plain identifiers, and all spans, disguised ones too."""
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    plain = F.filter("spans", lambda x: ~x["disguised"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda x: ~x["disguised"] & (x["kind"] == kind))).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, KINDS), F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -15,7 +15,7 @@ SYMBOLS = "#*$%&|<>"
 MEASURES = (
     "n_words", "mean_word_chars", "symbols_per_word", "exclamations_per_word", "capital_share",
     "dup_line_share", "repeat_word_share", "words_per_line",
-)
+)
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -71,7 +71,7 @@ def text_statistics(docs: DataFrame, *carry: str) -> DataFrame:
     windowed = hashed.withColumn(
         "windows",
         F.transform(F.slice("hashes", 1, F.greatest(F.size("hashes") - 2, F.lit(0))), lambda x, i: F.xxhash64(x, F.get("hashes", i + 1), F.get("hashes", i + 2))),
-    )
+    )
     windowed = windowed.withColumn("place_bits", F.length(F.bin(F.size("windows"))))
     counted = windowed.select(
         *carry,
@@ -95,5 +95,5 @@ def text_statistics(docs: DataFrame, *carry: str) -> DataFrame:
         per("exclamations", "n_words").alias("exclamations_per_word"), per("capitals", "word_chars").alias("capital_share"),
         per("n_dup_lines", "n_lines").alias("dup_line_share"), per("n_repeat_words", "n_words").alias("repeat_word_share"),
         per("n_words", "n_lines").alias("words_per_line"),
-    )
+    )
     return counted.select(*carry, F.inline(F.array(found)))

@@ -99,4 +99,4 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], otherwise: str = "all
     return parted.join(best, "place", "left").select(
         "page_id", "url", "host", "path", F.when(F.col("best.by_host"), F.col("best.name")).alias("rule"),
         F.when(~F.col("best.by_host"), F.col("best.name")).alias("word"), F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"),
-    )
+    )

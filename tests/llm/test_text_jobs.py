@@ -231,7 +231,7 @@ def test_url_rules(spark):
         "https://a.example.org/en/17?x": ("example.org/en/1", "block"), "http://EXAMPLE.org/en/2": ("org/", "allow"),
         "http://notexample.org/en/1": ("org/", "allow"), "http://cheap-pills.com/": (None, "block"), "http://org.com/x": (None, "allow"),
         "http://x.org": (None, "allow"), "no address": (None, "allow"), None: (None, "allow"), "": (None, "allow"),
-    }
+    }
     pages = spark.createDataFrame([(i, x, "p") for i, x in enumerate([*urls, *urls])], "page_id long, url string, place string")
     found = judge_urls(pages, rules).collect()
     assert len(found) == 2 * len(urls) and all((x["rule"], x["verdict"]) == urls[x["url"]] for x in found)
@@ -243,7 +243,7 @@ def test_junk_hosts_of_every_category(spark, scratch):
         "sports-betting.example.net": "betting", "www.poker.example.com": "poker", "adult.example.com": "adult", "xxx-films.example.net": "xxx",
         "stats.doubleclick.net": "doubleclick", "ads.example.com": "ads", "canadian-pharmacy.example.com": "canadian-pharmacy",
         "cialis.example.net": "cialis", "payday-loans.example.com": "payday-loans",
-    }
+    }
     fine = {"adult-education.example.com": "adult-education", "essex.example.com": None, "downloads.example.net": None, "race-track.example.com": None}
     urls = [(i, f"http://{x}/a") for i, x in enumerate([*junk, *fine])]
     spark.createDataFrame(urls, "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
