@@ -1,14 +1,16 @@
-"""Column expressions shared by the analyses; all are built-in Spark expressions."""
+"""Column expressions shared by the analyses; all but `composed` are built-in Spark expressions."""
 
 from lapsekit.functions.columns import (
     age_day_field,
     amount,
     calendar_days,
+    composed,
     difference_round2,
     mean_round2,
     money,
     net_amount,
     pct,
+    plain_name,
     ratio_round,
     round2,
     whole_days,
@@ -18,11 +20,13 @@ __all__ = [
     "age_day_field",
     "amount",
     "calendar_days",
+    "composed",
     "difference_round2",
     "mean_round2",
     "money",
     "net_amount",
     "pct",
+    "plain_name",
     "ratio_round",
     "round2",
     "whole_days",

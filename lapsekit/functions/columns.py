@@ -7,6 +7,7 @@ zero denominator yields NULL instead of failing under ANSI mode.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,6 +88,24 @@ def pct(numerator: str | Column, denominator: str | Column, places: int | None =
     return ratio_round(_c(numerator).cast("long") * F.lit(100), denominator, places)
 
 
+def plain_name(col: str | Column) -> Column:
+    """A name without surrounding white space and in lower case, to compare spellings."""
+    return F.lower(F.regexp_replace(_c(col), r"^\s+|\s+$", ""))
+
+
+def composed(col: str | Column) -> Column:
+    """Text with every accent composed with its letter (Unicode NFC).
+
+    Spark has no such function, so Python workers do it in Arrow batches. Apply it to few values, such as
+    the groups of an aggregate.
+    """
+
+    def compose(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFC")
+
+    return F.pandas_udf(compose, "string")(_c(col))
+
+
 def calendar_days(end: str | Column, start: str | Column) -> Column:
     """Calendar days from ``start`` to ``end``, ignoring time of day (23:59 to 00:01 is 1)."""
     return F.datediff(_c(end).cast("date"), _c(start).cast("date")).cast("long")

@@ -14,13 +14,17 @@ from lapsekit.plans import (
     cadence,
     customer360,
     geography,
+    lifecycle,
     models,
+    product_churn,
     products,
     quality,
     report,
     service,
+    substitution,
     tiers,
     value,
+    worklist,
 )
 from lapsekit.operators.orders import anchor_value
 from lapsekit.session import run_folder
@@ -331,6 +335,45 @@ def recency_threshold_selection(spark: SparkSession, path: str) -> DataFrame:
     return models.recency_threshold_selection(read_table(spark, path, "purchase_orders"))
 
 
+# Substitutes and status changes
+
+
+def stockout_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    return substitution.stockout_outcomes(*_t(spark, path, "purchase_orders", "order_lines", "products"))
+
+
+def discontinued_product_replacements(spark: SparkSession, path: str) -> DataFrame:
+    return substitution.discontinued_product_replacements(*_t(spark, path, "purchase_orders", "order_lines", "products"))
+
+
+def dormancy_status_transitions(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.dormancy_status_transitions(*_t(spark, path, "purchase_orders"))
+
+
+def price_rise_churn(spark: SparkSession, path: str) -> DataFrame:
+    return product_churn.price_rise_churn(*_t(spark, path, "purchase_orders", "order_lines", "products"))
+
+
+def churn_by_first_category(spark: SparkSession, path: str) -> DataFrame:
+    return product_churn.churn_by_first_category(*_t(spark, path, "purchase_orders", "order_lines", "products"))
+
+
+def churn_by_place_subtotals(spark: SparkSession, path: str) -> DataFrame:
+    return geography.churn_by_place_subtotals(*_t(spark, path, "accounts", "purchase_orders"))
+
+
+def buyers_over_any_period(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Store a sketch of the buyers of every month, then answer every period from the stored ones."""
+    sketches = approx.monthly_buyer_sketches(read_table(spark, path, "purchase_orders"))
+    return approx.buyers_over_any_period(write_table(sketches, target or table_location(spark, "monthly_buyers")))
+
+
+def retention_worklist(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Write the contact list, a folder for each employee, in place of the last one, and return it."""
+    found = worklist.retention_worklist(*_t(spark, path, "accounts", "purchase_orders", "order_lines", "products"))
+    return write_table(found, target or table_location(spark, "retention_worklist"), partition_by="employee_id")
+
+
 # Incremental jobs over the order stream
 
 
