@@ -1,22 +1,15 @@
 """Running daily order activity kept current as orders stream in, late rows included.
 
-The log and the result are partitioned by order month: a batch recomputes the days of
-the months it touches, which keeps files few while a back-dated row still updates the
-day it belongs to."""
+A batch counts anew the days that it has orders of, from the logged orders of those days: distinct
+customers can't be added up. The table is partitioned by order month; the other days of a month are
+copied, not counted again."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.streaming.order_log import (
-    append_new_orders,
-    order_stream,
-    read_buckets,
-    read_or_none,
-    replace_buckets,
-    run_available,
-)
+from lapsekit.streaming.order_log import log_new_orders, order_stream, read_or_none, replace_buckets, run_available
 
 RESULT_SCHEMA = "order_day date, orders long, customers long, freight double, order_month date"
 
@@ -25,22 +18,26 @@ def _process(folder: str):
     log, result = f"{folder}/order_log", f"{folder}/daily_activity"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            F.trunc("order_date", "month").alias("order_month"),
-            F.to_date("order_date").alias("order_day"),
-            "id",
-            "customer_id",
-            "shipping_fee",
-        )
-        months = append_new_orders(rows, log, "order_month")
-        if not months:
+        spark = batch.sparkSession
+        day, month = F.to_date("order_date"), F.to_date(F.trunc("order_date", "month"))
+        logged = log_new_orders(batch.select("id", "order_date", "customer_id", "shipping_fee"), log, batch_id)
+        if logged is None:
+            return
+        days = [x[0] for x in logged.fresh.select(day).distinct().collect()]
+        if not days:
             return
-        current = read_buckets(batch.sparkSession, log, "order_month", months)
-        daily = current.groupBy("order_month", "order_day").agg(
+        # The plain years let the scan skip the others.
+        orders = spark.read.parquet(log).where(F.col("order_year").isin({x.year for x in days}) & day.isin(days)).dropDuplicates(["id"])
+        daily = orders.groupBy(month.alias("order_month"), day.alias("order_day")).agg(
             F.count(F.lit(1)).alias("orders"),
             F.count_distinct("customer_id").alias("customers"),
             F.coalesce(F.sum("shipping_fee"), F.lit(0)).cast("double").alias("freight"),
         )
+        counted = read_or_none(spark, result, RESULT_SCHEMA)
+        if counted is not None:
+            months = {x.replace(day=1) for x in days}
+            others = counted.where(F.col("order_month").isin(months) & ~F.col("order_day").isin(days))
+            daily = daily.unionByName(others)
         replace_buckets(daily, result, "order_month")
 
     return process

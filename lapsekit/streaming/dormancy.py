@@ -1,7 +1,6 @@
 """Dormancy statuses kept current as orders stream in.
 
-Per-customer figures (orders, first and last order) are recomputed for the customer
-buckets a batch touches. The anchor is the latest order date seen in the whole stream;
+Each batch adds to stored per-customer figures (orders, first and last order). The anchor is the latest order date seen in the whole stream;
 when its calendar date moves, every status is re-derived from the per-customer table,
 otherwise only the touched buckets are.
 """
@@ -13,33 +12,26 @@ from pyspark.sql import functions as F
 
 from lapsekit.functions import calendar_days
 from lapsekit.operators.churn import dormancy_label
-from lapsekit.operators.orders import mean_gap
+from lapsekit.operators.orders import mean_gap, ts_literal
+from lapsekit.streaming.customer_figures import add_orders, customer_figures
 from lapsekit.streaming.order_log import (
-    append_new_orders,
-    customer_bucket,
     folder_buckets,
     order_stream,
-    read_buckets,
     read_or_none,
     replace_buckets,
     run_available,
     source_rows,
 )
 
-STATE_SCHEMA = (
-    "customer_id long, n_orders long, first_order_date timestamp_ntz, "
-    "last_order_date timestamp_ntz, span_days long, bucket int"
-)
-_STATE_COLUMNS = ["customer_id", "n_orders", "first_order_date", "last_order_date", "span_days", "bucket"]
-
 STATUS_SCHEMA = (
     "customer_id long, n_orders long, first_order_date timestamp_ntz, last_order_date timestamp_ntz, "
     "avg_days_between double, days_dormant long, account_status string, bucket int"
 )
 
 
-def _statuses(state: DataFrame, anchor_value) -> DataFrame:
-    dormant = calendar_days(F.lit(anchor_value), "last_order_date")
+def _statuses(figures: DataFrame, anchor_value) -> DataFrame:
+    state = figures.withColumn("span_days", calendar_days("last_order_date", "first_order_date"))
+    dormant = calendar_days(ts_literal(anchor_value), "last_order_date")
     m = mean_gap()
     return state.select(
         "customer_id",
@@ -54,15 +46,11 @@ def _statuses(state: DataFrame, anchor_value) -> DataFrame:
 
 
 def _process(folder: str, buckets: int):
-    log, state_path = f"{folder}/order_log", f"{folder}/customer_state"
     anchor_path, status_path = f"{folder}/anchor", f"{folder}/statuses"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where(F.col("customer_id").isNotNull()).select(
-            customer_bucket(buckets).alias("bucket"), "id", "customer_id", "order_date"
-        )
-        touched = append_new_orders(rows, log, "bucket")
+        touched = add_orders(batch, batch_id, folder, buckets)
         previous = read_or_none(spark, anchor_path, "anchor timestamp_ntz")
         prev_value = previous.collect()[0][0] if previous is not None else None
         batch_max = batch.agg(F.max("order_date")).collect()[0][0]
@@ -70,23 +58,11 @@ def _process(folder: str, buckets: int):
         if not values:
             return
         new_anchor = max(values)
-        if touched:
-            current = read_buckets(spark, log, "bucket", touched)
-            state = current.groupBy("bucket", "customer_id").agg(
-                F.count(F.lit(1)).alias("n_orders"),
-                F.min("order_date").alias("first_order_date"),
-                F.max("order_date").alias("last_order_date"),
-            ).withColumn("span_days", calendar_days("last_order_date", "first_order_date"))
-            replace_buckets(state.select(*_STATE_COLUMNS), state_path, "bucket")
-        all_state = read_or_none(spark, state_path, STATE_SCHEMA)
-        if all_state is not None:
-            moved = prev_value is None or new_anchor.date() != prev_value.date()
-            if moved:
-                statuses = _statuses(all_state, new_anchor)
-                statuses.write.mode("overwrite").partitionBy("bucket").parquet(status_path)
-            elif touched:
-                statuses = _statuses(all_state.where(F.col("bucket").isin(touched)), new_anchor)
-                replace_buckets(statuses, status_path, "bucket")
+        figures = customer_figures(spark, folder)
+        if prev_value is None or new_anchor.date() != prev_value.date():
+            _statuses(figures, new_anchor).write.mode("overwrite").partitionBy("bucket").parquet(status_path)
+        elif touched:
+            replace_buckets(_statuses(figures.where(F.col("bucket").isin(touched)), new_anchor), status_path, "bucket")
         # The anchor is recorded last: a batch replayed after a failure still sees the
         # old anchor and re-derives every status against the new one.
         if new_anchor != prev_value:

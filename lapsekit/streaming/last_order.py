@@ -3,58 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lapsekit.streaming.order_log import (
-    append_new_orders,
-    customer_bucket,
-    folder_buckets,
-    order_stream,
-    read_buckets,
-    read_or_none,
-    replace_buckets,
-    run_available,
-    source_rows,
-)
-
-RESULT_SCHEMA = "customer_id long, n_orders long, last_order_id long, last_order_date timestamp_ntz, bucket int"
-
-
-def _process(folder: str, buckets: int):
-    log, result = f"{folder}/order_log", f"{folder}/last_order"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("customer_id").isNotNull()).select(
-            customer_bucket(buckets).alias("bucket"), "id", "customer_id", "order_date"
-        )
-        touched = append_new_orders(rows, log, "bucket")
-        if not touched:
-            return
-        current = read_buckets(batch.sparkSession, log, "bucket", touched)
-        latest = current.groupBy("bucket", "customer_id").agg(
-            F.count(F.lit(1)).alias("n_orders"),
-            F.max(F.struct("order_date", "id")).alias("last"),
-        )
-        replace_buckets(
-            latest.select(
-                "customer_id",
-                "n_orders",
-                F.col("last.id").alias("last_order_id"),
-                F.col("last.order_date").alias("last_order_date"),
-                "bucket",
-            ),
-            result,
-            "bucket",
-        )
-
-    return process
+from lapsekit.streaming.customer_figures import add_orders, customer_figures
+from lapsekit.streaming.order_log import folder_buckets, order_stream, run_available, source_rows
 
 
 def customer_last_orders(spark: SparkSession, folder: str) -> DataFrame:
-    df = read_or_none(spark, f"{folder}/last_order", RESULT_SCHEMA)
-    if df is None:
-        df = spark.createDataFrame([], RESULT_SCHEMA)
-    return df.select("customer_id", "n_orders", "last_order_id", "last_order_date")
+    """The current table under ``folder``."""
+    return customer_figures(spark, folder).select("customer_id", "n_orders", "last_order_id", "last_order_date")
 
 
 def customer_last_order_stream(
@@ -70,7 +26,7 @@ def customer_last_order_stream(
     sized to the rows already in ``source``."""
     buckets = folder_buckets(spark, folder, buckets, lambda: source_rows(spark, source))
     stream = order_stream(spark, source, max_files_per_trigger)
-    run_available(stream, _process(folder, buckets), f"{folder}/_checkpoint")
+    run_available(stream, lambda batch, batch_id: add_orders(batch, batch_id, folder, buckets), f"{folder}/_checkpoint")
     return customer_last_orders(spark, folder)
 
 

@@ -5,7 +5,9 @@ copies of some rows, and the stream is stopped and restarted from its checkpoint
 way through. The final tables must equal a batch computation over all rows.
 """
 
+import datetime as dt
 import os
+import time
 
 import pyspark.sql.functions as F
 import pytest
@@ -13,7 +15,8 @@ import pytest
 from lapsekit.plans import cadence
 from lapsekit.sources.tables import read_table
 from lapsekit.streaming import activity, dormancy, last_order
-from lapsekit.streaming.order_log import MAX_BUCKETS, ORDERS_PER_BUCKET, buckets_for_rows, folder_buckets
+from lapsekit.streaming.customer_figures import add_orders, customer_figures
+from lapsekit.streaming.order_log import MAX_BUCKETS, ORDERS_PER_BUCKET, buckets_for_rows, folder_buckets, log_new_orders
 from lapsekit.streaming.profile_merge import current_profile, merge_profile_batch
 from tests.compare import assert_same_rows, duck
 
@@ -140,3 +143,48 @@ def test_stream_on_an_empty_source_starts_with_one_bucket(spark, scratch):
     got = last_order.customer_last_order_stream(spark, source, f"{scratch}/state")
     assert got.count() == 0
     assert folder_buckets(spark, f"{scratch}/state", None, lambda: 10**12) == 1
+
+
+def _batch(spark, *rows):
+    """Orders given as (id, customer, time)."""
+    dated = [(i, customer, dt.datetime.fromisoformat(at)) for i, customer, at in rows]
+    return spark.createDataFrame(dated, "id long, customer_id long, order_date timestamp_ntz")
+
+
+def _figures(spark, folder):
+    found = customer_figures(spark, folder).select("customer_id", "n_orders", "last_order_id", F.date_format("last_order_date", "MM-dd"))
+    return {tuple(x) for x in found.collect()}
+
+
+def test_a_batch_tried_again_adds_nothing(spark, scratch):
+    first = _batch(spark, (1, 1, "2024-01-01"), (2, 1, "2024-01-05"), (2, 1, "2024-01-05"), (3, 2, "2024-02-01"), (4, None, "2024-02-01"))
+    second = _batch(spark, (2, 1, "2024-01-05"), (5, 1, "2024-01-03"), (6, 3, "2024-03-01"))
+    expected = {(1, 3, 2, "01-05"), (2, 1, 3, "02-01"), (3, 1, 6, "03-01")}
+    for batch_id, batch in ((0, first), (1, second), (1, second)):
+        add_orders(batch, batch_id, scratch, 4)
+    assert _figures(spark, scratch) == expected
+    # An attempt that failed after it had logged its orders is made good by the next one.
+    third = _batch(spark, (7, 1, "2024-01-02"), (6, 3, "2024-03-01"))
+    log_new_orders(third, f"{scratch}/order_log", 2)
+    add_orders(third, 2, scratch, 4)
+    assert _figures(spark, scratch) == (expected - {(1, 3, 2, "01-05")}) | {(1, 4, 2, "01-05")}
+
+
+def test_a_small_batch_reads_no_old_orders(spark, scratch):
+    add_orders(_batch(spark, (1, 1, "2020-01-01"), (2, 2, "2020-05-01")), 0, scratch, 4)
+    with open(f"{scratch}/order_log/order_year=2020/broken.parquet", "w") as file:  # reading this folder now fails
+        file.write("no parquet")
+    add_orders(_batch(spark, (3, 1, "2024-01-01")), 1, scratch, 4)
+    assert _figures(spark, scratch) == {(1, 2, 3, "01-01"), (2, 1, 2, "05-01")}
+
+
+def test_days_are_counted_alike_in_every_time_zone(spark, scratch, monkeypatch):
+    monkeypatch.setenv("TZ", "Pacific/Honolulu")
+    time.tzset()
+    try:
+        _batch(spark, (1, 1, "2024-01-01 23:30"), (2, 2, "2024-01-11 00:30")).withColumn("x", F.lit(1)).write.parquet(f"{scratch}/source/a")
+        found = dormancy.dormancy_alert_stream(spark, f"{scratch}/source/*", f"{scratch}/state")
+        assert {(x["customer_id"], x["days_dormant"]) for x in found.collect()} == {(1, 10), (2, 0)}
+    finally:
+        monkeypatch.undo()
+        time.tzset()
