@@ -7,8 +7,8 @@ others, and full sets confirm the rest.
 
 A bucket of candidates may hold a large part of all texts, so its pairs are never listed. First
 every member is compared with one hub. Then members outside the bucket's largest component are
-compared with further members of it, for as long as that links anything. What is still separate
-is compared with the whole bucket. Every pair of candidates thus ends up in one component or
+compared with further members of it, for as long as that links anything and much is left. What is
+then still separate is compared with the whole bucket. Every pair of candidates thus ends up in one component or
 compared.
 """
 
@@ -29,6 +29,10 @@ SAMPLES = 128
 #: Two texts at the limit of similarity agree on no band with this probability at most.
 MISSED = 2e-6
 SKETCH_BITS = 1024
+#: Tables of number pairs with at most this many rows (24 MB) are sent to all tasks, so that texts and sets needn't be shuffled.
+FEW_ROWS = 1_000_000
+#: Comparing everything that is left is worth as many pairs as a few rounds over all members.
+ROUNDS_WORTH = 4
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 32, (SAMPLES, 1), np.uint32) | np.uint32(1)
 _SHIFTS = np.random.default_rng(8).integers(1, 1 << 32, (SAMPLES, 1), np.uint32)
 
@@ -125,6 +129,11 @@ def _distance(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
 
 
+def _few(rows: DataFrame) -> DataFrame:
+    """The rows, marked to be sent to all tasks of a join if there are few of them."""
+    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Group texts that a chain of links connects; a link is a Jaccard similarity of at least `similarity`.
 
@@ -150,41 +159,47 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
     members = banded.join(shared, "bucket").checkpoint()
     wanted = nodes.select("node", "sketch", "text_key").join(members.select("node").distinct(), "node").checkpoint()
     sketches = wanted.select("node", "sketch")
-    texts = docs.join(wanted.select("node", "text_key"), "text_key").dropDuplicates(["node"]).select("node", "text")
-    sets = texts.mapInArrow(_sets(shingle_words), "node long, shingles binary").checkpoint()
+    texts = _few(wanted.select("node", "text_key")).join(docs, "text_key").select("node", "text")
+    sets = texts.mapInArrow(_sets(shingle_words), "node long, shingles binary").dropDuplicates(["node"]).checkpoint()
     far = sketch_limit(similarity)
 
     def screened(pairs: DataFrame) -> DataFrame:
         """Candidate pairs (node, other) whose sketches are close enough, with their distance."""
+        pairs = _few(pairs.distinct().checkpoint())
         other = sketches.select(F.col("node").alias("other"), F.col("sketch").alias("other_sketch"))
-        return (
-            pairs.distinct().join(sketches, "node").join(other, "other")
-            .select("node", "other", _distance(F.col("sketch"), F.col("other_sketch")).alias("distance")).where(F.col("distance") <= far)
-        )
+        both = pairs.join(sketches, "node").join(pairs.join(other, "other"), ["node", "other"])
+        return both.select("node", "other", _distance(F.col("sketch"), F.col("other_sketch")).alias("distance")).where(F.col("distance") <= far)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        other = sets.select(F.col("node").alias("other"), F.col("shingles").alias("other_shingles"))
-        return pairs.select("node", "other").join(sets, "node").join(other, "other").mapInArrow(_confirm(similarity), "node long, other long")
-
-    links = confirmed(screened(members.where("node != hub").select("node", F.col("hub").alias("other")))).checkpoint()
-    turn, exhausted = 0, False
+        """The pairs whose sets are similar enough."""
+        pairs = pairs.select("node", "other").checkpoint()
+        others = _few(pairs.select("other").distinct()).join(sets.toDF("other", "other_shingles"), "other")
+        return _few(pairs).join(sets, "node").join(others, "other").mapInArrow(_confirm(similarity), "node long, other long").checkpoint()
+
+    links = confirmed(screened(members.where("node != hub").select("node", F.col("hub").alias("other"))))
+    few_pairs = ROUNDS_WORTH * members.count()
+    turn, last, linked = 0, False, True
     while True:
         roots = connected_components(links)
         placed = members.select("bucket", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         parts = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("pivot"))
-        mixed = parts.groupBy("bucket").agg(F.max_by(F.struct("root", "pivot"), "n").alias("most"), F.count("*").alias("n")).where("n > 1")
-        rest = placed.join(mixed.select("bucket", "most"), "bucket").where("root != most.root")
-        if exhausted:
+        mixed = parts.groupBy("bucket").agg(
+            F.max_by(F.struct("root", "pivot"), "n").alias("most"), F.sum("n").alias("all"), F.max("n").alias("largest")
+        ).where("all > largest").checkpoint()
+        left = mixed.agg(F.sum(F.expr("(all - largest) * all"))).first()[0] or 0
+        if last or not left:
             break
-        trial = screened(rest.select("node", F.col("most.pivot").alias("other")))
-        nearest = trial.groupBy("node").agg(F.min_by("other", "distance").alias("other"))
-        new = confirmed(nearest).checkpoint()
-        if new.isEmpty():
+        last = not linked or left <= few_pairs
+        placed = placed.join(_few(mixed), "bucket").select("bucket", "node", "root", "most").checkpoint()
+        rest = placed.where("root != most.root")
+        if last:
             others = placed.select("bucket", F.col("node").alias("other"), F.col("root").alias("other_root"))
             every = rest.select("bucket", "node", "root").join(others, "bucket").where("root != other_root")
-            new, exhausted = confirmed(screened(every.select("node", "other"))).checkpoint(), True
-            if new.isEmpty():
-                break
+            new = confirmed(screened(every.select("node", "other")))
+        else:
+            tried = screened(rest.select("node", F.col("most.pivot").alias("other")))
+            new = confirmed(tried.groupBy("node").agg(F.min_by("other", "distance").alias("other")))
+        linked = not new.isEmpty()
         links, turn = roots.select("node", F.col("root").alias("other")).union(new), turn + 1
     placed = signed.select("doc_id", "text_key", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
