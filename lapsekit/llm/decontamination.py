@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +37,8 @@ STEPS_AT_ONCE = 8192
 MIN_COSINE, MIN_CONTAINED = 0.1, 0.2
 COPIED, REWORDED, ANSWERED = 0.8, 0.6, 0.8
 ANSWER_WORDS = 6
+#: So many hashes of leaking texts (8 MB) are sent to all tasks; more are joined by a shuffle.
+FEW_ROWS = 1_000_000
 #: Not part of a word when at its ends.
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -91,9 +93,8 @@ class LeakSearch:
         self.bits = [_bits(x) for x in self.items]
         self.answers = [_bits(x[-ANSWER_WORDS:]) for x in self.items]
 
-    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float]]:
-        """Text, item, cosine and share of the item found, for each item in each text."""
-        coded, starts = _coded(texts, self.vocabulary)
+    def leaks(self, coded: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, float, float]]:
+        """Text, item, cosine and share of the item found, for each item in each text; see `_coded` for the texts."""
         # The last step of a text may be shorter than the others.
         steps = -(-np.diff(starts) // STEP)
         text = np.repeat(np.arange(len(steps)), steps)
@@ -146,29 +147,63 @@ class LeakSearch:
         return share
 
 
-def _frequencies(vocabulary: pa.Array):
+class CodedDocuments:
+    """Documents as numbers of those words that the benchmark has, for any block of its items to read.
+
+    `table` has doc_id, text_key (a hash of the text) and codes.
+    """
+
+    def __init__(self, docs: DataFrame, vocabulary: pa.Array):
+        """`vocabulary` has the words of all items, sorted."""
+        self.vocabulary, self.kind = vocabulary, np.uint16 if len(vocabulary) < 1 << 16 else np.uint32
+        kind = self.kind
+
+        def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches):
+                coded, starts = _coded(batch["text"], vocabulary)
+                codes = coded.astype(kind)
+                packed = pa.array([codes[a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], packed], ["doc_id", "text_key", "codes"])
+
+        checkpoint_root(docs.sparkSession)
+        chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+        self.table = chosen.mapInArrow(code, "doc_id long, text_key long, codes binary").checkpoint()
+
+    def reader(self, vocabulary: pa.Array) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]:
+        """A function that gives the documents of a batch in the words of `vocabulary`, as `_coded` does."""
+        place = pc.index_in(self.vocabulary, value_set=vocabulary).fill_null(len(vocabulary)).to_numpy(zero_copy_only=False)
+        place, kind = np.append(place, len(vocabulary)).astype(np.int64), self.kind
+
+        def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            sizes = pc.binary_length(batch["codes"]).to_numpy() // np.dtype(kind).itemsize
+            return place[np.frombuffer(b"".join(batch["codes"].to_pylist()), kind)], np.concatenate([[0], np.cumsum(sizes)])
+
+        return read
+
+
+def _frequencies(read: Callable, size: int):
+    """In how many passages each of `size` words occurs, and how many passages there are."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(vocabulary) + 1, np.int64)
-        for batch in text_slices(batches):
-            coded, _ = _coded(batch["text"], vocabulary)
-            passage = np.arange(len(coded)) // PASSAGE
-            known = coded < len(vocabulary)
-            once = np.unique(passage[known] * len(vocabulary) + coded[known])
-            total[:-1] += np.bincount(once % max(len(vocabulary), 1), minlength=len(vocabulary))
+        total = np.zeros(size + 1, np.int64)
+        for batch in text_slices(batches, column="codes"):
+            coded, _ = read(batch)
+            places = np.flatnonzero(coded < size)
+            once = np.unique(places // PASSAGE * size + coded[places])
+            total[:-1] += np.bincount(once % max(size, 1), minlength=size)
             total[-1] += len(coded) // PASSAGE + 1
         yield pa.RecordBatch.from_pydict({"word": np.arange(len(total)), "n": total})
 
     return count
 
 
-def _outer(vocabulary: pa.Array, weights: np.ndarray, basis: np.ndarray):
+def _outer(read: Callable, weights: np.ndarray, basis: np.ndarray):
     """Each partition's share of AᵀA times `basis`, where the rows of A are its passages."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros_like(basis)
-        for batch in text_slices(batches):
-            coded, _ = _coded(batch["text"], vocabulary)
-            total += _times(coded, weights, basis)
+        for batch in text_slices(batches, column="codes"):
+            total += _times(read(batch)[0], weights, basis)
         yield pa.RecordBatch.from_pydict({"total": pa.array([total.tobytes()], pa.binary())})
 
     return multiply
@@ -202,20 +237,26 @@ def _times(coded: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndar
     return total * weights[:, None]
 
 
-def learn_search(docs: DataFrame, item_ids: list[int | None], texts: list[str | None]) -> LeakSearch:
+def words_of_items(texts: list[str | None]) -> pa.Array:
+    """The distinct words of the texts, sorted."""
+    words = _vocabulary(pa.array(texts, pa.string()))[2]
+    return words.filter(pc.greater(pc.binary_length(words), 0)).unique().sort()
+
+
+def learn_search(docs: CodedDocuments, item_ids: list[int | None], texts: list[str | None]) -> LeakSearch:
     """Word weights and directions from all documents and items."""
-    ids, starts, own = _vocabulary(pa.array(texts, pa.string()))
-    vocabulary = own.filter(pc.greater(pc.binary_length(own), 0)).unique().sort()
+    vocabulary = words_of_items(texts)
+    read = docs.reader(vocabulary)
     coded, starts = _coded(pa.array(texts, pa.string()), vocabulary)
     items = [[x for x in coded[a:b].tolist() if x < len(vocabulary)] for a, b in zip(starts, starts[1:])]
-    counts = docs.select("text").mapInArrow(_frequencies(vocabulary), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    counts = docs.table.select("codes").mapInArrow(_frequencies(read, len(vocabulary)), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
     seen = np.zeros(len(vocabulary) + 1)
     seen[counts["word"].to_numpy(np.int64)] = counts["n"].to_numpy(float)
     weights = np.log((1 + seen.max(initial=0)) / (1 + seen[:-1])) + 1e-3
     width = min(DIMENSIONS + SPARE, max(len(vocabulary), 1))
     basis = np.linalg.qr(np.random.default_rng(1).standard_normal((len(vocabulary), width)))[0] if len(vocabulary) else np.zeros((0, width))
     for _ in range(2 if len(vocabulary) else 0):
-        sums = docs.select("text").mapInArrow(_outer(vocabulary, weights.astype(np.float32), basis.astype(np.float32)), "total binary")
+        sums = docs.table.select("codes").mapInArrow(_outer(read, weights.astype(np.float32), basis.astype(np.float32)), "total binary")
         rows = sums.repartition(SUMS).mapInArrow(_added, "total binary").toLocalIterator()
         passages = sum((np.frombuffer(x["total"], np.float32).reshape(basis.shape) for x in rows), np.zeros_like(basis))
         own = sum((_times(np.array(x, np.int64), weights, basis) for x in items), np.zeros_like(basis))
@@ -227,25 +268,34 @@ def learn_search(docs: DataFrame, item_ids: list[int | None], texts: list[str |
     return LeakSearch(vocabulary, item_ids, items, projection, vectors / np.maximum(lengths, 1e-9)[:, None], lengths)
 
 
-def _searches(docs: DataFrame, benchmark: DataFrame) -> Iterator[LeakSearch]:
-    """One search for each block of items; only a block at a time is held."""
-    checkpoint_root(docs.sparkSession)
+def _leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Each item in each document: doc_id, text_key, item_id, cosine, share_found.
+
+    Items are searched for in blocks; only the words of the benchmark and one block at a time are held.
+    """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null").distinct()
     n_blocks = items.count() // ITEMS + 1
     blocks = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)))
+    words = [words_of_items([x["text"] for x in blocks.where(F.col("block") == i).collect()]) for i in range(n_blocks)]
+    coded = CodedDocuments(docs, pa.concat_arrays(words).unique().sort())
+    schema = "doc_id long, text_key long, item_id long, cosine double, share_found double"
+    found = docs.sparkSession.createDataFrame([], schema)
     for i in range(n_blocks):
         rows = sorted(blocks.where(F.col("block") == i).collect(), key=lambda x: (x["item_id"] is None, x["item_id"], x["text"]))
         if rows:
-            yield learn_search(docs, [x["item_id"] for x in rows], [x["text"] for x in rows])
+            search = learn_search(coded, [x["item_id"] for x in rows], [x["text"] for x in rows])
+            found = found.union(coded.table.mapInArrow(_pairs(search, coded.reader(search.vocabulary)), schema))
+    return found
 
 
-def _pairs(search: LeakSearch):
+def _pairs(search: LeakSearch, read: Callable):
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            found = [x for x in search.leaks(batch["text"]) if x[3] > 0]
-            ids = batch["doc_id"].take(pa.array([x[0] for x in found], pa.int64()))
+        for batch in text_slices(batches, column="codes"):
+            found = [x for x in search.leaks(*read(batch)) if x[3] > 0]
+            rows = pa.array([x[0] for x in found], pa.int64())
             yield pa.RecordBatch.from_pydict({
-                "doc_id": ids, "item_id": pa.array([search.item_ids[x[1]] for x in found], pa.int64()),
+                "doc_id": batch["doc_id"].take(rows), "text_key": batch["text_key"].take(rows),
+                "item_id": pa.array([search.item_ids[x[1]] for x in found], pa.int64()),
                 "cosine": pa.array([x[2] for x in found], pa.float64()), "share_found": pa.array([x[3] for x in found], pa.float64()),
             })
 
@@ -258,27 +308,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Words are compared without case (A-Z) and marks at their ends. Null or empty texts and items
     match nothing. Items or documents that repeat give a row each time. Other columns are not read.
     """
-    chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, item_id long, cosine double, share_found double"
-    found = docs.sparkSession.createDataFrame([], schema)
-    for search in _searches(docs, benchmark):
-        found = found.union(chosen.mapInArrow(_pairs(search), schema))
-    return found
-
-
-def _clean(search: LeakSearch):
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            keep = np.ones(batch.num_rows, bool)
-            keep[[x[0] for x in search.leaks(batch["text"]) if x[3] > 0]] = False
-            yield batch.filter(pa.array(keep))
-
-    return clean
+    return _leaking(docs, benchmark).drop("text_key")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, with all their columns, in which `find_leaks` finds no item."""
-    kept = docs
-    for search in _searches(docs, benchmark):
-        kept = kept.mapInArrow(_clean(search), docs.schema)
-    return kept
+    """The documents, with all their columns, in which `find_leaks` finds no item. Texts are told apart by a hash."""
+    leaking = _leaking(docs, benchmark).select("text_key").distinct().checkpoint()
+    key = F.xxhash64("text") == F.col("text_key")
+    return docs.join(F.broadcast(leaking) if leaking.count() <= FEW_ROWS else leaking, key, "left_anti")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Mapping
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +29,17 @@ END = 0
 WINDOW_SEQUENCES = 64
 #: So many queues are drawn on at a time; with more sources, all but the largest are in groups of this size.
 QUEUES = 256
-#: Pieces of text whose ids a task remembers.
-REMEMBERED = 300_000
+#: Pieces of text whose ids a task remembers; of more, it keeps the latest half.
+REMEMBERED = 1_000_000
 
 
 class TextEncoder:
-    """Encodes texts with a `tokenizers` file, each distinct word only once.
+    """Encodes texts with a `tokenizers` file, each distinct piece only once.
 
-    Byte-level vocabularies split a text before white space first, so its ids are those of its
-    words, each with the space before it. Texts with more than one white space in a row, where
-    this does not hold, are encoded whole.
+    Byte-level vocabularies split a text before white space first, and between letters and what follows
+    them, so its ids are those of its pieces: words, each with the space before it, and the marks and
+    line ends between them. Texts with more than one white space in a row, where this does not hold,
+    are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -47,32 +49,48 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.type = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self.known: dict[str, list[int]] = {}
+        #: Known pieces, how many ids each has, and all their ids in a row.
+        self.pieces, self.sizes, self.ids = pa.array([], pa.large_string()), np.zeros(0, np.int64), np.zeros(0, self.type)
+
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each text has, and all ids."""
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        return sizes, np.fromiter(chain.from_iterable(ids), self.type, sizes.sum())
+
+    def _known(self, pieces: pa.Array) -> np.ndarray:
+        """Places of distinct pieces among the known ones; new ones are encoded and added."""
+        if len(self.pieces) > REMEMBERED:
+            half = len(self.pieces) // 2
+            self.ids = self.ids[self.sizes[:half].sum() :]
+            self.pieces, self.sizes = whole_texts(self.pieces.slice(half)), self.sizes[half:]
+        place = pc.index_in(pieces, value_set=self.pieces)
+        new = pieces.filter(place.is_null())
+        sizes, ids = self._encoded(new.to_pylist())
+        place = place.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        place[place < 0] = len(self.pieces) + np.arange(len(new))
+        self.pieces = pa.concat_arrays([self.pieces, new])
+        self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids])
+        return place
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another and each with END, and where each text starts."""
         texts = whole_texts(texts)
         odd = pc.match_substring_regex(texts, r"\x00|[\x09-\x0D\x1C-\x20\x{85}\pZ] ")
-        marked = pc.if_else(odd, texts, pc.replace_substring(texts, " ", "\x00 "))
-        pieces = pc.split_pattern(pc.if_else(odd, "", marked), "\x00")
+        marked = pc.replace_substring(pc.if_else(odd, "", texts), " ", "\x00 ")
+        for border in (r"(\pL)([.,;:!?\n])", r"(\n)(\pL)"):
+            marked = pc.replace_substring_regex(marked, border, "\\1\x00\\2")
+        pieces = pc.split_pattern(marked, "\x00")
         coded = pieces.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [x for x in words if x not in self.known]
-        self.known.update(zip(new, (x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        ids = [self.known[x] for x in words]
-        whole = [x.as_py() for x in texts.filter(odd)]
-        ids += [x.ids for x in self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)]
-        ids.append([END])
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((x for piece in ids for x in piece), self.type, sizes.sum())
-        # The order of pieces: of each text its words, or the text as a whole, then the end.
+        known = self._known(coded.dictionary)
+        whole, whole_ids = self._encoded(texts.filter(odd).to_pylist())
+        sizes = np.concatenate([self.sizes, whole, [1]])
+        flat = np.concatenate([self.ids, whole_ids, np.array([END], self.type)])
+        # The order of pieces: of each text its own, or the text as a whole, then the end.
         ends = pieces.offsets.to_numpy()[1:] - pieces.offsets.to_numpy()[0]
-        order = coded.indices.to_numpy().astype(np.int64)
-        is_odd = odd.to_numpy(zero_copy_only=False)
-        order[ends[is_odd] - 1] = len(words) + np.arange(len(whole))
-        order = np.insert(order, ends, len(ids) - 1)
+        order = known[coded.indices.to_numpy()]
+        order[ends[odd.to_numpy(zero_copy_only=False)] - 1] = len(self.sizes) + np.arange(len(whole))
+        order = np.insert(order, ends, len(sizes) - 1)
         lengths = sizes[order]
         after = np.cumsum(lengths)
         from_flat = np.repeat((np.cumsum(sizes) - sizes)[order] - (after - lengths), lengths)

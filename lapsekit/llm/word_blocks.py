@@ -104,10 +104,10 @@ def shard_slices(keys: np.ndarray, n_shards: int) -> list[tuple[int, slice]]:
     return [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches with a text column so that each piece holds about `most` bytes of text, or one row."""
+def text_slices(batches: Iterable[pa.RecordBatch], most: int = BLOCK_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each piece holds about `most` bytes in a text or binary column, or one row."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False)
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // most
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
         yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsekit.llm import decision_list, role_repair, rule_ensemble
-from lapsekit.llm.decontamination import find_leaks, learn_search, without_leaks
+from lapsekit.llm.decontamination import CodedDocuments, find_leaks, learn_search, without_leaks, words_of_items
 from lapsekit.llm.language import identify_language
 from lapsekit.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 from lapsekit.llm.ngram_model import score_texts
@@ -182,8 +182,9 @@ def test_leaks_that_keep_few_words_and_the_answer(spark):
 
 def test_leak_directions_come_from_all_documents(spark):
     words = [x for i in range(6) for x in WORDS[i:384:6]]  # in another order than in the item
-    docs = spark.range(0, 20_000, numPartitions=4).select(F.lit(" ".join(words)).alias("text"))  # 37 MB
-    search = learn_search(docs, [0], [" ".join(WORDS)])
+    docs = spark.range(0, 20_000, numPartitions=4).select(F.col("id").alias("doc_id"), F.lit(" ".join(words)).alias("text"))  # 37 MB
+    item = [" ".join(WORDS)]
+    search = learn_search(CodedDocuments(docs, words_of_items(item)), [0], item)
     place = {x: i for i, x in enumerate(search.vocabulary.to_pylist())}
     for at in range(0, len(words), 64):  # each word is in one of six passages, which the directions hold whole
         passage = search.projection[[place[x] for x in words[at : at + 64]]].sum(axis=0)
