@@ -31,7 +31,9 @@ SUMS = 8
 #: Passages for learning have this many words; for the search they are as long as the items, in steps.
 PASSAGE, STEP = 64, 16
 #: Steps that are held at a time.
-STEPS_AT_ONCE = 8192
+STEPS_AT_ONCE = 2048
+#: Candidates whose words are counted at a time.
+CHECKED_AT_ONCE = 20_000
 #: A candidate has this cosine with the item and this much of the item's own length in its direction.
 #: Both are low, as the words that a reworded item keeps may be its common ones, which weigh little.
 MIN_COSINE, MIN_CONTAINED = 0.1, 0.2
@@ -86,7 +88,7 @@ class LeakSearch:
     lengths: np.ndarray
 
     def __post_init__(self):
-        sizes = np.array([len(x) for x in self.items])
+        self.sizes = sizes = np.array([len(x) for x in self.items])
         #: Items by the length of the passages that they are compared with, in steps.
         self.spans = {int(span): np.flatnonzero(np.ceil(sizes / STEP) == span) for span in np.unique(np.ceil(sizes / STEP)) if span}
         self.words = [frozenset(x) for x in self.items]
@@ -100,20 +102,31 @@ class LeakSearch:
         text = np.repeat(np.arange(len(steps)), steps)
         first = starts[text] + (np.arange(len(text)) - np.repeat(np.cumsum(steps) - steps, steps)) * STEP
         found: dict[tuple[int, int], tuple[float, float]] = {}
+        has = np.zeros((len(self.items), len(self.vocabulary) + 1), bool)
+        for item, words in enumerate(self.items):
+            has[item, words] = True
+        padded = np.append(coded, len(self.vocabulary))
         for low in range(0, len(text), STEPS_AT_ONCE):
             end = low + STEPS_AT_ONCE + max(self.spans, default=0)
-            for row, item, span, cosine in self._candidates(coded, text[low:end], np.append(first, len(coded))[low : end + 1]):
-                if row < STEPS_AT_ONCE:
-                    key, begin = (int(text[low + row]), item), first[low + row]
-                    if found.get(key, (0.0, 0.0))[1] < COPIED:
-                        window = coded[begin : min(begin + (span + 1) * STEP, starts[key[0] + 1])].tolist()
-                        share = self.share_found(item, window)
-                        if share > found.get(key, (0.0, 0.0))[1]:
-                            found[key] = cosine, share
+            for rows, members, span, cosines in self._candidates(coded, text[low:end], np.append(first, len(coded))[low : end + 1]):
+                own = np.flatnonzero(rows < STEPS_AT_ONCE)
+                for part in np.array_split(own, len(own) // CHECKED_AT_ONCE + 1):
+                    row, item = low + rows[part], members[part]
+                    begin, stop = first[row], starts[text[row] + 1]
+                    places = begin[:, None] + np.arange((span + 1) * STEP)
+                    window = padded[np.where(places < stop[:, None], places, len(coded))]
+                    # No more words can recur in order than the passage has of the item's.
+                    enough = has[item[:, None], window].sum(axis=1) >= REWORDED * self.sizes[item] - 1e-9
+                    for i in np.flatnonzero(enough).tolist():
+                        key = int(text[row[i]]), int(item[i])
+                        if found.get(key, (0.0, 0.0))[1] < COPIED:
+                            share = self.share_found(key[1], window[i, : stop[i] - begin[i]].tolist())
+                            if share > found.get(key, (0.0, 0.0))[1]:
+                                found[key] = float(cosines[part[i]]), share
         yield from ((*key, *scores) for key, scores in found.items())
 
-    def _candidates(self, coded: np.ndarray, text: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """First step, item, its steps and cosine, for passages that start at some steps; `first` has their first words and the end."""
+    def _candidates(self, coded: np.ndarray, text: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int, np.ndarray]]:
+        """First steps, items, the items' steps and cosines, for passages that start at some steps; `first` has their first words and the end."""
         # A row for each step, filled up with the place after the vocabulary, whose vector is zero.
         places = first[:-1, None] + np.arange(STEP)
         words = np.where(places < first[1:, None], coded[np.minimum(places, len(coded) - 1)], len(self.vocabulary))
@@ -130,8 +143,8 @@ class LeakSearch:
             near = np.flatnonzero(length >= max(MIN_CONTAINED * self.lengths[members].min(), 1e-6))
             along = longer[near] @ self.vectors[members].T
             candidates = (along >= MIN_COSINE * length[near, None]) & (along >= MIN_CONTAINED * self.lengths[members])
-            for at, item in zip(*np.nonzero(candidates)):
-                yield int(near[at]), int(members[item]), span, float(along[at, item] / length[near[at]])
+            at, item = np.nonzero(candidates)
+            yield near[at], members[item], span, along[at, item] / length[near[at]]
 
     def share_found(self, item: int, window: list[int]) -> float:
         """How much of the item is in the passage, in order; 0 if that is no leak."""
@@ -188,9 +201,11 @@ def _frequencies(read: Callable, size: int):
         total = np.zeros(size + 1, np.int64)
         for batch in text_slices(batches, column="codes"):
             coded, _ = read(batch)
-            places = np.flatnonzero(coded < size)
-            once = np.unique(places // PASSAGE * size + coded[places])
-            total[:-1] += np.bincount(once % max(size, 1), minlength=size)
+            for low in range(0, len(coded), PASSAGE * 256):
+                part = coded[low : low + PASSAGE * 256]
+                seen = np.zeros((256, size + 1), bool)
+                seen[np.arange(len(part)) // PASSAGE, part] = True
+                total[:-1] += np.count_nonzero(seen, axis=0)[:-1]
             total[-1] += len(coded) // PASSAGE + 1
         yield pa.RecordBatch.from_pydict({"word": np.arange(len(total)), "n": total})
 
@@ -227,13 +242,11 @@ def _times(coded: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndar
         part = coded[low : low + PASSAGE * 256]
         places = np.flatnonzero(part < len(weights))
         if len(places):
-            part, passage = part[places], places // PASSAGE
-            cuts = np.flatnonzero(np.diff(passage, prepend=-1))
-            seen = np.add.reduceat(weighted[part], cuts)
-            back = np.repeat(np.arange(len(cuts)), np.diff(np.append(cuts, len(part))))
-            order = np.argsort(part, kind="stable")
-            groups = np.flatnonzero(np.diff(part[order], prepend=-1))
-            total[part[order[groups]]] += np.add.reduceat(seen[back[order]], groups)
+            # The few words of some passages make a small dense table, which is multiplied fastest.
+            words, column = np.unique(part[places], return_inverse=True)
+            shape = int(places[-1]) // PASSAGE + 1, len(words)
+            table = np.bincount(places // PASSAGE * len(words) + column, minlength=shape[0] * shape[1]).reshape(shape).astype(basis.dtype)
+            total[words] += table.T @ (table @ weighted[words])
     return total * weights[:, None]
 
 

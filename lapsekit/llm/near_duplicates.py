@@ -29,8 +29,8 @@ SAMPLES = 128
 #: Two texts at the limit of similarity agree on no band with this probability at most.
 MISSED = 2e-6
 SKETCH_BITS = 1024
-#: Tables of number pairs with at most this many rows (24 MB) are sent to all tasks, so that texts and sets needn't be shuffled.
-FEW_ROWS = 1_000_000
+#: Tables of number pairs with at most this many rows (5 MB) are sent to all tasks, so that texts and sets needn't be shuffled.
+FEW_ROWS = 200_000
 #: Comparing everything that is left is worth as many pairs as a few rounds over all members.
 ROUNDS_WORTH = 4
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 32, (SAMPLES, 1), np.uint32) | np.uint32(1)

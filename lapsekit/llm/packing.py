@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Mapping
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -98,9 +99,15 @@ class TextEncoder:
         return flat[from_flat + np.arange(len(from_flat))], starts
 
 
+@cache
+def encoder_of(path: str) -> TextEncoder:
+    """The encoder of a tokenizer file. A Python worker keeps it, with the pieces it knows, from task to task."""
+    return TextEncoder(path)
+
+
 def _encode(path: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(path)
+        encoder = encoder_of(path)
         given: dict[str | None, int] = {}
         for batch in text_slices(batches, 2 << 20):
             ids, starts = encoder.encode(batch["text"])
