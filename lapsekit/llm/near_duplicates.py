@@ -29,8 +29,8 @@ SAMPLES = 128
 #: Two texts at the limit of similarity agree on no band with this probability at most.
 MISSED = 2e-6
 SKETCH_BITS = 1024
-#: Tables of number pairs with at most this many rows (5 MB) are sent to all tasks, so that texts and sets needn't be shuffled.
-FEW_ROWS = 200_000
+#: Tables of number pairs with at most this many rows (3 MB) are sent to all tasks, so that texts and sets needn't be shuffled.
+FEW_ROWS = 100_000
 #: Comparing everything that is left is worth as many pairs as a few rounds over all members.
 ROUNDS_WORTH = 4
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 32, (SAMPLES, 1), np.uint32) | np.uint32(1)
@@ -165,9 +165,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
 
     def screened(pairs: DataFrame) -> DataFrame:
         """Candidate pairs (node, other) whose sketches are close enough, with their distance."""
-        pairs = _few(pairs.distinct().checkpoint())
         other = sketches.select(F.col("node").alias("other"), F.col("sketch").alias("other_sketch"))
-        both = pairs.join(sketches, "node").join(pairs.join(other, "other"), ["node", "other"])
+        both = pairs.distinct().join(sketches, "node").join(other, "other")
         return both.select("node", "other", _distance(F.col("sketch"), F.col("other_sketch")).alias("distance")).where(F.col("distance") <= far)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -190,7 +189,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
         if last or not left:
             break
         last = not linked or left <= few_pairs
-        placed = placed.join(_few(mixed), "bucket").select("bucket", "node", "root", "most").checkpoint()
+        placed = placed.join(mixed, "bucket").select("bucket", "node", "root", "most").checkpoint()
         rest = placed.where("root != most.root")
         if last:
             others = placed.select("bucket", F.col("node").alias("other"), F.col("root").alias("other_root"))
