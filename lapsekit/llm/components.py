@@ -5,6 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsekit.session import run_folder
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder and read again.
+
+    A checkpoint would hand what Spark has inferred about its rows on to the next plan, and that grows
+    with every turn of a loop.
+    """
+    path = run_folder(rows.sparkSession, "stored")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach, as rows (node, root).
@@ -14,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithm of the graph. No step gathers the links of a node in one place.
     """
     a, b = links.columns
-    edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).where("node != root").distinct().checkpoint()
+    edges = stored(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).where("node != root").distinct())
     before = None
     while True:
         both = edges.union(edges.select("root", "node"))
@@ -23,11 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = large.where("node != root").distinct()
         least = large.groupBy("node").agg(F.min("root").alias("least"))
         small = large.join(least, "node")
-        edges = (
-            small.select(F.col("root").alias("node"), F.col("least").alias("root"))
-            .union(least.select("node", "least"))
-            .where("node != root").distinct().checkpoint()
-        )
+        turned = small.select(F.col("root").alias("node"), F.col("least").alias("root")).union(least.select("node", "least"))
+        edges = stored(turned.where("node != root").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
         if now == before:
             return edges

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsekit.llm.components import connected_components
+from lapsekit.llm.components import connected_components, stored
 from lapsekit.llm.word_blocks import hash_words, mix, split_words, text_slices
 from lapsekit.session import checkpoint_root
 
@@ -148,19 +148,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
-    signed = docs.mapInArrow(
+    signed = stored(docs.mapInArrow(
         _sign(shingle_words, band_rows(similarity)), "doc_id long, text_key long, n_shingles long, node long, bands array<long>, sketch array<long>"
-    ).checkpoint()
+    ))
     nodes = signed.where("node is not null").groupBy("node").agg(
         F.first("bands").alias("bands"), F.first("sketch").alias("sketch"), F.min("text_key").alias("text_key")
     )
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = banded.join(shared, "bucket").checkpoint()
-    wanted = nodes.select("node", "sketch", "text_key").join(members.select("node").distinct(), "node").checkpoint()
+    members = stored(banded.join(shared, "bucket"))
+    wanted = stored(nodes.select("node", "sketch", "text_key").join(members.select("node").distinct(), "node"))
     sketches = wanted.select("node", "sketch")
     texts = _few(wanted.select("node", "text_key")).join(docs, "text_key").select("node", "text")
-    sets = texts.mapInArrow(_sets(shingle_words), "node long, shingles binary").dropDuplicates(["node"]).checkpoint()
+    sets = stored(texts.mapInArrow(_sets(shingle_words), "node long, shingles binary").dropDuplicates(["node"]))
     far = sketch_limit(similarity)
 
     def screened(pairs: DataFrame) -> DataFrame:
@@ -171,9 +171,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs whose sets are similar enough."""
-        pairs = pairs.select("node", "other").checkpoint()
+        pairs = stored(pairs.select("node", "other"))
         others = _few(pairs.select("other").distinct()).join(sets.toDF("other", "other_shingles"), "other")
-        return _few(pairs).join(sets, "node").join(others, "other").mapInArrow(_confirm(similarity), "node long, other long").checkpoint()
+        return stored(_few(pairs).join(sets, "node").join(others, "other").mapInArrow(_confirm(similarity), "node long, other long"))
 
     links = confirmed(screened(members.where("node != hub").select("node", F.col("hub").alias("other"))))
     few_pairs = ROUNDS_WORTH * members.count()
@@ -182,14 +182,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
         roots = connected_components(links)
         placed = members.select("bucket", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         parts = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("pivot"))
-        mixed = parts.groupBy("bucket").agg(
+        mixed = stored(parts.groupBy("bucket").agg(
             F.max_by(F.struct("root", "pivot"), "n").alias("most"), F.sum("n").alias("all"), F.max("n").alias("largest")
-        ).where("all > largest").checkpoint()
+        ).where("all > largest"))
         left = mixed.agg(F.sum(F.expr("(all - largest) * all"))).first()[0] or 0
         if last or not left:
             break
         last = not linked or left <= few_pairs
-        placed = placed.join(mixed, "bucket").select("bucket", "node", "root", "most").checkpoint()
+        placed = stored(placed.join(mixed, "bucket").select("bucket", "node", "root", "most"))
         rest = placed.where("root != most.root")
         if last:
             others = placed.select("bucket", F.col("node").alias("other"), F.col("root").alias("other_root"))
