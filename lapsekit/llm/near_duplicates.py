@@ -6,15 +6,17 @@ MinHash samples, whose difference counts the samples they disagree on) rule out
 others, and full sets confirm the rest.
 
 A bucket of candidates may hold a large part of all texts, so its pairs are never listed. First
-every member is compared with one hub. Then members outside the bucket's largest component are
-compared with further members of it, for as long as that links anything and much is left. What is
-then still separate is compared with the whole bucket. Every pair of candidates thus ends up in one component or
-compared.
+every member is compared with one hub. Each bucket draws its own hub, so a text meets a different one
+in most of its buckets, and groups grow together at once. Then only members outside a bucket's largest
+group are left; the sketches of these are compared with the whole bucket inside a join that emits just
+the close ones. Every pair of candidates thus ends up in one group or compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +27,14 @@ from lapsekit.llm.components import connected_components, stored
 from lapsekit.llm.word_blocks import hash_words, mix, split_words, text_slices
 from lapsekit.session import checkpoint_root
 
-SAMPLES = 128
+SAMPLES = 264
 #: Two texts at the limit of similarity agree on no band with this probability at most.
 MISSED = 2e-6
 SKETCH_BITS = 1024
 #: Tables of number pairs with at most this many rows (3 MB) are sent to all tasks, so that texts and sets needn't be shuffled.
 FEW_ROWS = 100_000
-#: Comparing everything that is left is worth as many pairs as a few rounds over all members.
-ROUNDS_WORTH = 4
+#: Sketches that a task compares for one bucket, about a second's work; larger buckets are cut into slices.
+SLICE_PAIRS = 10_000_000
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 32, (SAMPLES, 1), np.uint32) | np.uint32(1)
 _SHIFTS = np.random.default_rng(8).integers(1, 1 << 32, (SAMPLES, 1), np.uint32)
 
@@ -59,8 +61,8 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 
 def band_rows(similarity: float) -> int:
-    """How many samples a band can have: 4 for a similarity of 0.8, fewer for less."""
-    for rows in (4, 2, 1):
+    """How many samples a band can have: 6 for a similarity of 0.8, fewer for less."""
+    for rows in (6, 4, 3, 2, 1):
         if (1 - similarity**rows) ** (SAMPLES // rows) <= MISSED:
             return rows
     raise ValueError(f"similarity must be 0.1 or more, not {similarity}")
@@ -120,13 +122,18 @@ def _confirm(similarity: float):
 def sketch_limit(similarity: float) -> int:
     """How many bits the sketches of two sets of this similarity differ in at most, save once in a million."""
     unlike = SAMPLES * (1 - similarity)
-    unlike += 5 * np.sqrt(unlike * similarity)
+    unlike += 5.5 * np.sqrt(unlike * similarity)
     bits = SKETCH_BITS * (1 - np.exp(-4 * unlike / SKETCH_BITS)) / 2
     return int(np.ceil(bits))
 
 
 def _distance(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    return reduce(add, (F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_BITS // 64)))
+
+
+def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
+    """The distinct pairs of two columns in any order, as (node, other)."""
+    return rows.select(F.least(a, b).alias("node"), F.greatest(a, b).alias("other")).distinct()
 
 
 def _few(rows: DataFrame) -> DataFrame:
@@ -155,7 +162,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
         F.first("bands").alias("bands"), F.first("sketch").alias("sketch"), F.min("text_key").alias("text_key")
     )
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    drawn = F.min(F.expr("node ^ bucket")).bitwiseXOR(F.col("bucket"))  # another node in each bucket, as if by lot
+    shared = banded.groupBy("bucket").agg(drawn.alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = stored(banded.join(shared, "bucket"))
     wanted = stored(nodes.select("node", "sketch", "text_key").join(members.select("node").distinct(), "node"))
     sketches = wanted.select("node", "sketch")
@@ -163,43 +171,31 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
     sets = stored(texts.mapInArrow(_sets(shingle_words), "node long, shingles binary").dropDuplicates(["node"]))
     far = sketch_limit(similarity)
 
-    def screened(pairs: DataFrame) -> DataFrame:
-        """Candidate pairs (node, other) whose sketches are close enough, with their distance."""
-        other = sketches.select(F.col("node").alias("other"), F.col("sketch").alias("other_sketch"))
-        both = pairs.distinct().join(sketches, "node").join(other, "other")
-        return both.select("node", "other", _distance(F.col("sketch"), F.col("other_sketch")).alias("distance")).where(F.col("distance") <= far)
-
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs whose sets are similar enough."""
         pairs = stored(pairs.select("node", "other"))
         others = _few(pairs.select("other").distinct()).join(sets.toDF("other", "other_shingles"), "other")
         return stored(_few(pairs).join(sets, "node").join(others, "other").mapInArrow(_confirm(similarity), "node long, other long"))
 
-    links = confirmed(screened(members.where("node != hub").select("node", F.col("hub").alias("other"))))
-    few_pairs = ROUNDS_WORTH * members.count()
-    turn, last, linked = 0, False, True
-    while True:
-        roots = connected_components(links)
-        placed = members.select("bucket", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        parts = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("pivot"))
-        mixed = stored(parts.groupBy("bucket").agg(
-            F.max_by(F.struct("root", "pivot"), "n").alias("most"), F.sum("n").alias("all"), F.max("n").alias("largest")
-        ).where("all > largest"))
-        left = mixed.agg(F.sum(F.expr("(all - largest) * all"))).first()[0] or 0
-        if last or not left:
-            break
-        last = not linked or left <= few_pairs
-        placed = stored(placed.join(mixed, "bucket").select("bucket", "node", "root", "most"))
-        rest = placed.where("root != most.root")
-        if last:
-            others = placed.select("bucket", F.col("node").alias("other"), F.col("root").alias("other_root"))
-            every = rest.select("bucket", "node", "root").join(others, "bucket").where("root != other_root")
-            new = confirmed(screened(every.select("node", "other")))
-        else:
-            tried = screened(rest.select("node", F.col("most.pivot").alias("other")))
-            new = confirmed(tried.groupBy("node").agg(F.min_by("other", "distance").alias("other")))
-        linked = not new.isEmpty()
-        links, turn = roots.select("node", F.col("root").alias("other")).union(new), turn + 1
+    hubs = _pairs(members.where("node != hub"), "node", "hub")
+    hubs = hubs.join(sketches, "node").join(sketches.toDF("other", "other_sketch"), "other")
+    roots = connected_components(confirmed(hubs.where(_distance(F.col("sketch"), F.col("other_sketch")) <= far)))
+
+    placed = members.select("bucket", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = placed.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
+    mixed = groups.agg(F.max_by("root", "n").alias("most"), F.sum("n").alias("all"), F.max("n").alias("largest")).where("all > largest")
+    slices = F.ceil((F.col("all") - F.col("largest")) * F.col("all") / SLICE_PAIRS)
+    placed = stored(placed.join(mixed.select("bucket", "most", slices.alias("slices")), "bucket").join(sketches, "node"))
+    rest = placed.where("root != most").withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
+    whole = placed.select(
+        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"),
+        F.col("node").alias("other"), F.col("root").alias("other_root"), F.col("sketch").alias("other_sketch"),
+    )
+    apart = (F.col("r.root") != F.col("other_root")) & (_distance(F.col("r.sketch"), F.col("other_sketch")) <= far)
+    same = (F.col("r.bucket") == F.col("w.bucket")) & (F.col("r.slice") == F.col("w.slice"))
+    links = confirmed(_pairs(rest.alias("r").join(whole.alias("w"), same & apart), "node", "other"))
+    if not links.isEmpty():
+        roots = connected_components(roots.toDF("node", "other").union(links))
     placed = signed.select("doc_id", "text_key", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return placed.join(smallest, "root", "left").select(
