@@ -5,11 +5,11 @@ agree on a band of MinHash values are candidates; their odd sketches (parity bit
 MinHash samples, whose difference counts the samples they disagree on) rule out most of the
 others, and full sets confirm the rest.
 
-A bucket of candidates may hold a large part of all texts, so its pairs are never listed. First
-every member is compared with one hub. Each bucket draws its own hub, so a text meets a different one
-in most of its buckets, and groups grow together at once. Then only members outside a bucket's largest
-group are left; the sketches of these are compared with the whole bucket inside a join that emits just
-the close ones. Every pair of candidates thus ends up in one group or compared.
+A bucket of candidates may hold a large part of all texts, so its pairs are never listed. Each bucket
+draws its own hub, so a text meets a different one in most of its buckets, and groups grow together
+once every text is compared with the closest few. Then only members outside a bucket's largest group
+are left. They are compared with the whole bucket, slice by slice, inside a join that emits just the
+links. Every pair of candidates thus ends up in one group or compared.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsekit.llm.components import connected_components, stored
@@ -33,8 +33,10 @@ MISSED = 2e-6
 SKETCH_BITS = 1024
 #: Tables of number pairs with at most this many rows (3 MB) are sent to all tasks, so that texts and sets needn't be shuffled.
 FEW_ROWS = 100_000
-#: Sketches that a task compares for one bucket, about a second's work; larger buckets are cut into slices.
-SLICE_PAIRS = 10_000_000
+#: A text is first compared with so many of its buckets' hubs. Groups of random links, three from each member, hold together.
+HUBS = 3
+#: Shingles of a bucket that a task holds at a time (40 MB); larger buckets are cut into slices.
+SLICE_SHINGLES = 5_000_000
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 32, (SAMPLES, 1), np.uint32) | np.uint32(1)
 _SHIFTS = np.random.default_rng(8).integers(1, 1 << 32, (SAMPLES, 1), np.uint32)
 
@@ -100,23 +102,15 @@ def _sign(size: int, rows: int):
 def _sets(size: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found = [x.tobytes() for x in shingle_sets(batch["text"], size)]
-            yield pa.RecordBatch.from_pydict({"node": batch["node"], "shingles": pa.array(found, pa.binary())})
+            found = [x.view(np.int64) for x in shingle_sets(batch["text"], size)]
+            yield pa.RecordBatch.from_pydict({"node": batch["node"], "shingles": pa.array(found, pa.list_(pa.int64()))})
 
     return sets
 
 
-def _confirm(similarity: float):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for x, y in zip(batch["shingles"], batch["other_shingles"]):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(both >= similarity * (len(x) + len(y) - both) - 1e-9)
-            yield batch.filter(pa.array(linked, pa.bool_())).select(["node", "other"])
-
-    return confirm
+def _linked(a: Column, b: Column, similarity: float) -> Column:
+    """Whether two sets are similar enough: shared >= similarity * (all of both - shared)."""
+    return F.size(F.array_intersect(a, b)) * (1 + similarity) >= (F.size(a) + F.size(b)) * similarity - 1e-6
 
 
 def sketch_limit(similarity: float) -> int:
@@ -131,11 +125,6 @@ def _distance(a: Column, b: Column) -> Column:
     return reduce(add, (F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_BITS // 64)))
 
 
-def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
-    """The distinct pairs of two columns in any order, as (node, other)."""
-    return rows.select(F.least(a, b).alias("node"), F.greatest(a, b).alias("other")).distinct()
-
-
 def _few(rows: DataFrame) -> DataFrame:
     """The rows, marked to be sent to all tasks of a join if there are few of them."""
     return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
@@ -168,32 +157,34 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
     wanted = stored(nodes.select("node", "sketch", "text_key").join(members.select("node").distinct(), "node"))
     sketches = wanted.select("node", "sketch")
     texts = _few(wanted.select("node", "text_key")).join(docs, "text_key").select("node", "text")
-    sets = stored(texts.mapInArrow(_sets(shingle_words), "node long, shingles binary").dropDuplicates(["node"]))
+    sets = stored(texts.mapInArrow(_sets(shingle_words), "node long, shingles array<long>").dropDuplicates(["node"]))
     far = sketch_limit(similarity)
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs whose sets are similar enough."""
-        pairs = stored(pairs.select("node", "other"))
-        others = _few(pairs.select("other").distinct()).join(sets.toDF("other", "other_shingles"), "other")
-        return stored(_few(pairs).join(sets, "node").join(others, "other").mapInArrow(_confirm(similarity), "node long, other long"))
-
-    hubs = _pairs(members.where("node != hub"), "node", "hub")
+    hubs = members.where("node != hub").select("node", F.col("hub").alias("other")).distinct()
     hubs = hubs.join(sketches, "node").join(sketches.toDF("other", "other_sketch"), "other")
-    roots = connected_components(confirmed(hubs.where(_distance(F.col("sketch"), F.col("other_sketch")) <= far)))
+    hubs = hubs.select("node", "other", _distance(F.col("sketch"), F.col("other_sketch")).alias("distance")).where(F.col("distance") <= far)
+    nearest = F.row_number().over(Window.partitionBy("node").orderBy("distance", "other"))
+    hubs = stored(hubs.withColumn("place", nearest).where(F.col("place") <= HUBS).select("node", "other"))
+    others = _few(hubs.select("other").distinct()).join(sets.toDF("other", "other_shingles"), "other").alias("o")
+    linked = _linked(F.col("shingles"), F.col("other_shingles"), similarity)
+    links = _few(hubs).join(sets, "node").alias("h").join(others, (F.col("h.other") == F.col("o.other")) & linked)
+    roots = connected_components(links.select("node", "h.other"))
 
     placed = members.select("bucket", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = placed.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
-    mixed = groups.agg(F.max_by("root", "n").alias("most"), F.sum("n").alias("all"), F.max("n").alias("largest")).where("all > largest")
-    slices = F.ceil((F.col("all") - F.col("largest")) * F.col("all") / SLICE_PAIRS)
-    placed = stored(placed.join(mixed.select("bucket", "most", slices.alias("slices")), "bucket").join(sketches, "node"))
-    rest = placed.where("root != most").withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
-    whole = placed.select(
-        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"),
-        F.col("node").alias("other"), F.col("root").alias("other_root"), F.col("sketch").alias("other_sketch"),
-    )
-    apart = (F.col("r.root") != F.col("other_root")) & (_distance(F.col("r.sketch"), F.col("other_sketch")) <= far)
-    same = (F.col("r.bucket") == F.col("w.bucket")) & (F.col("r.slice") == F.col("w.slice"))
-    links = confirmed(_pairs(rest.alias("r").join(whole.alias("w"), same & apart), "node", "other"))
+    mixed = groups.agg(F.max_by("root", "n").alias("most"), F.count("*").alias("groups")).where("groups > 1").drop("groups")
+    placed = stored(placed.join(mixed, "bucket"))
+    compared = stored(_few(placed.select("node").distinct()).join(sets, "node").join(sketches, "node"))
+    sizes = placed.join(compared.select("node", F.size("shingles").alias("n")), "node").groupBy("bucket").agg(F.sum("n").alias("n"))
+    slices = sizes.select("bucket", F.ceil(F.col("n") / SLICE_SHINGLES).alias("slices"))
+    placed = placed.join(slices, "bucket").join(compared, "node")
+    rest = placed.where("root != most").withColumn("slice", F.explode(F.expr("sequence(1L, slices)"))).alias("r")
+    whole = placed.withColumn("slice", F.pmod(F.xxhash64("node"), "slices") + 1).alias("w")
+    # Both of a pair may be outside the largest group; one of the two comparisons is enough then.
+    once = F.expr("r.bucket = w.bucket AND r.slice = w.slice AND r.root != w.root AND (w.root = w.most OR r.node < w.node)")
+    close = _distance(F.col("r.sketch"), F.col("w.sketch")) <= far
+    links = rest.join(whole, once & close & _linked(F.col("r.shingles"), F.col("w.shingles"), similarity))
+    links = stored(links.select("r.node", F.col("w.node").alias("other")).distinct())
     if not links.isEmpty():
         roots = connected_components(roots.toDF("node", "other").union(links))
     placed = signed.select("doc_id", "text_key", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
