@@ -3,6 +3,8 @@
 Each stage gets all that its predecessor kept. `run` writes every stage as Parquet under the shared
 folder that `spark.checkpoint.dir` names and reads it again for the next one, so a lost executor
 never sets the work back by more than a stage.
+
+Every stage takes an empty table and returns an empty one, and carries columns that it doesn't know.
 """
 
 from __future__ import annotations
@@ -28,7 +30,11 @@ SEQUENCE_TOKENS = 1024
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier, learned from `labels`, rejects."""
+    """Drop the documents that the quality classifier, learned from `labels`, rejects.
+
+    A null or empty text is judged like any other, by its statistics (all 0). Repeated rows fare alike.
+    Without labels every document stays.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
     checkpoint_root(spark)
     lessons = text_statistics(docs.select("doc_id", "text").join(labels, "doc_id"), "doc_id", "quality").checkpoint()
@@ -37,12 +43,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, the one with the smallest doc_id.
+
+    Null texts and those without words all stay. Of a repeated row one stays.
+    """
     return one_of_each_group(docs, shingle_words=5, similarity=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has. Texts without any stay as they are; emptied documents go."""
+    """Cut passages that an earlier document has.
+
+    Texts without such a passage stay as they are, null and empty ones too; documents that lose all
+    their words go. Rows that share a doc_id cut nothing from each other.
+    """
     cut = remove_repeated_passages(docs, PASSAGE_WORDS, carry=tuple(docs.columns))
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("carried.text"))
     new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
@@ -51,12 +64,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of `benchmark`."""
+    """Drop documents that hold an item of `benchmark`. Null and empty texts hold none; repeated rows fare alike."""
     return without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences with a steady mixture of sources."""
+    """Tokenise the documents and pack them into sequences with a steady mixture of sources.
+
+    A null or empty text gives only the token that ends it. Each of several equal rows is packed.
+    """
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), SEQUENCE_TOKENS)
 
 
