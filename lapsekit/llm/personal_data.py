@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lapsekit.llm.word_blocks import text_slices
@@ -55,14 +54,14 @@ def _plain_characters() -> dict[int, str]:
 
 
 _CHARACTERS = _plain_characters()
-_ODD_CHARACTERS = re.compile("[" + "".join(map(re.escape, map(chr, sorted(_CHARACTERS)))) + "]")
+_NOT_ASCII = re.compile(r"[^\x00-\x7F]")
 
 _DIGITS = {word: str(i) for line in DIGIT_WORDS for i, word in enumerate(line.split())} | {"oh": "0", "plus": "+", "dot": ".", "punkt": ".", "point": ".", "punto": "."}
 _NUMBER = "(?:" + "|".join(sorted((x for x in _DIGITS if _DIGITS[x].isdigit()), key=len, reverse=True)) + ")"
 _MARK = "(?:dot|punkt|point|punto)"
 #: At least three digits in a row, one of them a word; words between them may stand for signs.
 _SPELLED = re.compile(
-    rf"(?:(?<!\w)plus[ ,-]{{1,3}})?(?<!\w)(?:{_NUMBER}|[0-9]++)(?:(?:[ ,-]{{1,3}}{_MARK})?[ ,-]{{1,3}}(?:{_NUMBER}|[0-9]++)(?!\w)){{2,}}", re.I
+    rf"(?<!\w)(?:plus[ ,-]{{1,3}})?(?:{_NUMBER}|[0-9]++)(?:(?:[ ,-]{{1,3}}{_MARK})?[ ,-]{{1,3}}(?:{_NUMBER}|[0-9]++)(?!\w)){{2,}}", re.I
 )
 _PIECE = re.compile(r"[^\W\d]+|[0-9]+|[^\w]+")
 #: Letters that stand for digits between digits.
@@ -72,20 +71,15 @@ _OPEN, _CLOSE = r"\s{0,3}[\[({<]\s{0,3}", r"\s{0,3}[\])}>]\s{0,3}"
 _ENDS = "(?:" + "|".join(DOMAIN_ENDS.split()) + r")(?![\w-])"
 _BETWEEN = r"(?:\s{1,3}|_)"
 _HOST = rf"(?!(?:the|a|an|this|that|my|your)(?![\w-]))(?:[A-Za-z0-9-]{{1,63}}{_BETWEEN}dot{_BETWEEN}){{1,5}}{_ENDS}"
+#: What every one of these begins with; most blanks are ruled out by it at once.
+_SIGN_START = r"(?=[\s_\[({<@&%])(?=[\s_]{0,3}(?:[\[({<@.&%]|at|arroba|dot))"
 _SIGN_WORDS = re.compile(
-    rf"(?P<at>{_OPEN}(?:at|@|arroba){_CLOSE}|&#0*64;|&commat;|%40"
+    rf"{_SIGN_START}(?:(?P<at>{_OPEN}(?:at|@|arroba){_CLOSE}|&#0*64;|&commat;|%40"
     rf"|(?<=\w){_BETWEEN}(?:at|arroba){_BETWEEN}(?={_HOST})"
     rf"|(?<=\w)\s{{0,3}}@\s{{0,3}}(?=[A-Za-z0-9-]{{1,63}}\s{{0,3}}\.\s{{0,3}}{_ENDS}))"
-    rf"|(?P<dot>{_OPEN}(?:dot|\.|punkt|point|punto){_CLOSE}|&#0*46;|&period;|%2e|(?<=\w){_BETWEEN}dot{_BETWEEN}(?=\w)|(?<=\w)\s{{1,3}}\.\s{{0,3}}(?={_ENDS}))",
+    rf"|(?P<dot>{_OPEN}(?:dot|\.|punkt|point|punto){_CLOSE}|&#0*46;|&period;|%2e|(?<=\w){_BETWEEN}dot{_BETWEEN}(?=\w)|(?<=\w)\s{{1,3}}\.\s{{0,3}}(?={_ENDS})))",
     re.I,
 )
-#: A text without any of these has no disguise. Arrow looks for them much faster than the transducers do.
-_HINT = "|".join((
-    r"(?i)[^\x00-\x{FF}]|[\x{A0}\x{AD}]",
-    rf"{_NUMBER}[ ,-]{{1,3}}(?:{_MARK}[ ,-]{{1,3}})?(?:[0-9]|{_NUMBER})|[0-9][ ,-]{{1,3}}(?:{_MARK}[ ,-]{{1,3}})?{_NUMBER}",
-    r"[0-9][ -]?[oil]+[ -]?[0-9]",
-    r"[\[({<]\s*(?:at|@|arroba)\s*[\])}>]|&#0*64;|&commat;|%40|@\s|\s@|(?:at|arroba)[\s_]{1,3}[a-z0-9-]+[\s_]{1,3}dot",
-))
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -145,6 +139,12 @@ class Rewriting:
             self.changed = True
 
 
+def _plain_character(found: re.Match) -> list[tuple[int, int, str]]:
+    """The plain character for one that looks like it; none for others."""
+    new = _CHARACTERS.get(ord(found.group()))
+    return [] if new is None else [(*found.span(), new)]
+
+
 def _spelled_digits(run: re.Match) -> list[tuple[int, int, str]]:
     """Digits and signs for the words of a run, nothing for what separates them."""
     pieces = [(run.start() + x.start(), run.start() + x.end(), x.group()) for x in _PIECE.finditer(run.group())]
@@ -157,19 +157,19 @@ def rewrite(text: str) -> Rewriting:
     """The text without disguises."""
     plain = Rewriting(text)
     if not text.isascii():
-        plain.apply(_ODD_CHARACTERS, lambda x: [(*x.span(), _CHARACTERS[ord(x.group())])])
+        plain.apply(_NOT_ASCII, _plain_character)
     plain.apply(_SPELLED, _spelled_digits)
     plain.apply(_DIGIT_LETTERS, lambda x: [(x.start() + i, x.start() + i + 1, "0" if k in "Oo" else "1") for i, k in enumerate(x.group())])
     plain.apply(_SIGN_WORDS, lambda x: [(*x.span(), "@" if x["at"] else ".")])
     return plain
 
 
-def find_spans(text: str, disguised: bool = True) -> list[dict]:
+def find_spans(text: str) -> list[dict]:
     """All identifiers of a text by start, then kind. Disguised ones come on top of plain ones, unless they lie inside one."""
     found = find_plain(text)
     spans = [(*x, False) for x in found]
-    plain = rewrite(text) if disguised else None
-    if plain and plain.changed:
+    plain = rewrite(text)
+    if plain.changed:
         for a, b, kind in find_plain(plain.text):
             start, end = int(plain.starts[a]), int(plain.ends[b - 1])
             if not any(k == kind and x <= start and end <= y for x, y, k in found):
@@ -179,8 +179,7 @@ def find_spans(text: str, disguised: bool = True) -> list[dict]:
 
 def spans_of(texts: pa.Array) -> list[list[dict]]:
     """`find_spans` for each text; a null text has none."""
-    hints = pc.match_substring_regex(texts, _HINT).fill_null(False).to_pylist()
-    return [find_spans(text or "", hint) for text, hint in zip(texts.to_pylist(), hints)]
+    return [find_spans(text or "") for text in texts.to_pylist()]
 
 
 def mask_spans(text: str, spans: list[dict]) -> str:

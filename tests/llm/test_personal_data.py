@@ -55,6 +55,14 @@ def test_very_long_texts_take_time_in_proportion():
         find_spans(piece * 200_000)
 
 
+def test_every_text_of_a_table_is_searched_for_disguises(spark):
+    texts = ["ann@example[dot]com", "ann@example&#46;com", "ann@example%2ecom", "from 10.20.30(dot)40", "ann@example .com"]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {texts[x["doc_id"]]: (x["spans"][-1]["start"], x["spans"][-1]["end"]) for x in found if x["spans"]} == {
+        x: (5 if x.startswith("from") else 0, len(x)) for x in texts
+    }
+
+
 def test_whole_tables(spark):
     texts = [*DISGUISED, None, "", "a@b.co and a@b.co", "a@b.co and a@b.co"]
     docs = spark.createDataFrame([(i if i else None, x, "x") for i, x in enumerate(texts)], "doc_id long, text string, spans string")
