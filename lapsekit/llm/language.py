@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,9 @@ from lapsekit.llm.word_blocks import mix, text_slices, whole_texts
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
+#: Bounds on what a task holds: cells of a table of texts by kinds of runs, and vectors of kinds.
+CELLS = 1 << 24
+KINDS_AT_ONCE = 4096
 
 
 @cache
@@ -37,7 +41,7 @@ def letter_vectors(letters: np.ndarray) -> np.ndarray:
 
 
 class _Runs:
-    """The three-letter runs of some texts, numbered, with a vector for each."""
+    """The three-letter runs of some texts, numbered by kind."""
 
     def __init__(self, texts: pa.Array):
         lowered = pc.utf8_lower(whole_texts(texts)).to_pylist()
@@ -48,52 +52,72 @@ class _Runs:
         used[1:] |= letter[:-1]  # of the gap after a word, the first character
         used[:-1] |= letter[1:] & ~letter[:-1]  # and the last one, before the next word
         at = np.flatnonzero(used)
-        letters, number = np.unique(np.where(letter, codes, 0)[at], return_inverse=True)
+        codes = np.where(letter, codes, 0)[at]
+        seen = np.zeros(0x110000, bool)
+        seen[codes] = True
+        letters, number = np.flatnonzero(seen), (np.cumsum(seen) - 1)[codes]
         keys = (number[:-2] * len(letters) + number[1:-1]) * len(letters) + number[2:]
         keys, middle = keys[letter[at[1:-1]]], at[1:-1][letter[at[1:-1]]]
         #: Text i has runs[starts[i]:starts[i + 1]].
         self.starts = np.searchsorted(middle, np.concatenate([[0], np.cumsum(sizes)]) + 1)
-        kinds, self.runs = np.unique(keys, return_inverse=True)
+        self.runs, self.kinds = pd.factorize(keys)
         one = letter_vectors(letters)
-        first, second, third = kinds // len(letters) ** 2, kinds // len(letters) % len(letters), kinds % len(letters)
-        self.vectors = one[first] * np.roll(one, 1, axis=1)[second] * np.roll(one, 2, axis=1)[third]
-
-    def bundle(self, i: int) -> np.ndarray:
-        """The vector of text i."""
-        kinds, counts = np.unique(self.runs[self.starts[i] : self.starts[i + 1]], return_counts=True)
-        return counts.astype(np.float32) @ self.vectors[kinds].astype(np.float32)
+        self.letters = one, np.roll(one, 1, axis=1), np.roll(one, 2, axis=1)
+
+    def _vectors(self, kinds: np.ndarray) -> np.ndarray:
+        first, second, third = self.letters
+        n, keys = len(first), self.kinds[kinds]
+        return (first[keys // n**2] * second[keys // n % n] * third[keys % n]).astype(np.float32)
+
+    def bundle(self, first: int, last: int, owner: np.ndarray, n_owners: int) -> np.ndarray:
+        """The vector of each owner of texts; `owner` has a number for every text from `first` to before `last`."""
+        runs = self.runs[self.starts[first] : self.starts[last]]
+        present = np.bincount(runs, minlength=len(self.kinds)) > 0
+        kinds, column = np.flatnonzero(present), np.cumsum(present) - 1
+        cells = np.repeat(owner, np.diff(self.starts[first : last + 1])) * len(kinds) + column[runs]
+        counts = np.bincount(cells, minlength=n_owners * len(kinds)).reshape(n_owners, len(kinds))
+        vectors = np.zeros((n_owners, DIMENSIONS), np.float32)
+        for i in range(0, len(kinds), KINDS_AT_ONCE):
+            part = slice(i, i + KINDS_AT_ONCE)
+            vectors += counts[:, part].astype(np.float32) @ self._vectors(kinds[part])
+        return vectors
+
+    def groups(self) -> Iterator[tuple[int, int]]:
+        """Cut the texts so that a table of each one's runs by kind has at most `CELLS` cells, or one row."""
+        first = 0
+        for i, end in enumerate(self.starts[1:].tolist()):
+            if i > first and (i + 1 - first) * min(end - self.starts[first], len(self.kinds)) > CELLS:
+                yield first, i
+                first = i
+        yield first, len(self.starts) - 1
 
 
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(DIMENSIONS))
     for batch in text_slices(batches):
-        runs = _Runs(batch["text"])
-        counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(runs.vectors), np.float32))
-        for i, lang in enumerate(batch["lang"].to_pylist()):
-            own = runs.runs[runs.starts[i] : runs.starts[i + 1]]
-            np.add.at(counts[lang], own, np.float32(1))
-        for lang, count in counts.items():
-            sums[lang] += count @ runs.vectors.astype(np.float32)
+        owner, langs = pd.factorize(batch["lang"].to_numpy(zero_copy_only=False))
+        for lang, vector in zip(langs, _Runs(batch["text"]).bundle(0, batch.num_rows, owner, len(langs))):
+            sums[lang] += vector
     for lang, vector in sums.items():
         yield pa.RecordBatch.from_pydict({"lang": [lang] * DIMENSIONS, "at": np.arange(DIMENSIONS), "value": vector})
 
 
 def _tell(langs: list[str], prototypes: np.ndarray):
+    names = np.array([*langs, UNKNOWN], object)
+
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             runs = _Runs(batch["text"])
-            found, scores = [], []
-            for i in range(batch.num_rows):
-                if runs.starts[i] == runs.starts[i + 1] or not langs:
-                    found.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                vector = runs.bundle(i)
-                cosines = prototypes @ vector / max(float(np.linalg.norm(vector)), 1e-9)
-                best = int(np.argmax(cosines))
-                found.append(langs[best])
-                scores.append(min(max(float(cosines[best]), 0.0), 1.0))
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "lang_pred": found, "score": scores})
+            best = np.full(batch.num_rows, len(langs))
+            scores = np.zeros(batch.num_rows)
+            for first, last in runs.groups() if langs else ():
+                vectors = runs.bundle(first, last, np.arange(last - first), last - first)
+                cosines = vectors @ prototypes.T / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+                best[first:last] = np.argmax(cosines, axis=1)
+                scores[first:last] = np.clip(np.max(cosines, axis=1), 0, 1)
+            empty = np.diff(runs.starts) == 0
+            best[empty], scores[empty] = len(langs), 0
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "lang_pred": names[best], "score": scores})
 
     return tell
 
