@@ -111,10 +111,10 @@ def _tell(langs: list[str], prototypes: np.ndarray):
             best = np.full(batch.num_rows, len(langs))
             scores = np.zeros(batch.num_rows)
             for first, last in runs.groups() if langs else ():
-                vectors = runs.bundle(first, last, np.arange(last - first), last - first)
-                cosines = vectors @ prototypes.T / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-                best[first:last] = np.argmax(cosines, axis=1)
-                scores[first:last] = np.clip(np.max(cosines, axis=1), 0, 1)
+                for i, vector in enumerate(runs.bundle(first, last, np.arange(last - first), last - first), first):
+                    cosines = prototypes @ vector / max(float(np.linalg.norm(vector)), 1e-9)
+                    best[i] = np.argmax(cosines)
+                    scores[i] = min(max(float(cosines[best[i]]), 0.0), 1.0)
             empty = np.diff(runs.starts) == 0
             best[empty], scores[empty] = len(langs), 0
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "lang_pred": names[best], "score": scores})
