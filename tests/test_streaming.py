@@ -6,6 +6,7 @@ way through. The final tables must equal a batch computation over all rows.
 """
 
 import datetime as dt
+import glob
 import os
 import time
 
@@ -14,7 +15,7 @@ import pytest
 
 from lapsekit.plans import cadence
 from lapsekit.sources.tables import read_table
-from lapsekit.streaming import activity, dormancy, last_order
+from lapsekit.streaming import activity, dormancy, last_order, profile_merge
 from lapsekit.streaming.customer_figures import add_orders, customer_figures
 from lapsekit.streaming.order_log import MAX_BUCKETS, ORDERS_PER_BUCKET, buckets_for_rows, folder_buckets, log_new_orders
 from lapsekit.streaming.profile_merge import current_profile, merge_profile_batch
@@ -178,6 +179,50 @@ def test_a_small_batch_reads_no_old_orders(spark, scratch):
     assert _figures(spark, scratch) == {(1, 2, 3, "01-01"), (2, 1, 2, "05-01")}
 
 
+def _lines(spark, *rows):
+    """Lines given as (order, quantity), each at a price of 0.1."""
+    return spark.createDataFrame(rows, "order_id long, quantity int").selectExpr(
+        "order_id", "cast(quantity as decimal(12,4)) quantity", "cast(0.1 as decimal(14,4)) unit_price"
+    )
+
+
+def _profile(spark, folder):
+    found = current_profile(spark, folder, spark.range(1, 5)).withColumn("last", F.date_format("last_order_date", "MM-dd"))
+    return {tuple(x) for x in found.select("customer_id", "n_orders", "n_lines", "last", "spent").collect()}
+
+
+def test_a_profile_batch_reads_no_old_orders_or_lines(spark, scratch):
+    orders = _batch(spark, (1, 1, "2020-01-01"), (2, 2, "2020-05-01"))
+    merge_profile_batch(scratch, 0, orders, _lines(spark, (1, 1), (1, 2), (2, 3)), buckets=4)
+    # Corrupted for the test: the rows of stored files are wiped, only their footers can still be read.
+    for path in glob.glob(f"{scratch}/**/*.parquet", recursive=True):
+        if "/profile/" not in path and "/_" not in path.removeprefix(scratch):
+            with open(path, "r+b") as file:
+                size = file.seek(-8, os.SEEK_END)
+                footer = int.from_bytes(file.read(4), "little")
+                file.seek(4)
+                file.write(b"\xff" * (size - footer - 4))
+            os.remove(os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc"))
+    merge_profile_batch(scratch, 1, _batch(spark, (3, 1, "2024-01-01"), (4, None, "2024-01-01")), _lines(spark, (3, 4), (4, 1)))
+    assert _profile(spark, scratch) == {(1, 2, 3, "01-01", 0.7), (2, 1, 1, "05-01", 0.3), (3, 0, 0, None, 0.0), (4, 0, 0, None, 0.0)}
+
+
+def test_a_failed_profile_batch_is_made_good(spark, scratch, monkeypatch):
+    first = _batch(spark, (1, 1, "2024-01-01"), (1, 1, "2024-01-01"), (2, 2, "2024-02-01")), _lines(spark, (1, 1), (1, 1), (3, 5))
+    second = _batch(spark, (1, 1, "2024-01-01"), (3, 3, "2024-01-15")), _lines(spark, (2, 2), (4, 7))
+    third = _batch(spark, (2, 2, "2024-02-01"), (4, 1, "2024-03-01")), _lines(spark, (3, 1), (9, 9))
+    merge_profile_batch(scratch, 0, *first, buckets=4)
+    with monkeypatch.context() as patch:
+        patch.setattr(profile_merge, "replace_buckets", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            merge_profile_batch(scratch, 1, *second)
+    merge_profile_batch(scratch, 2, *third)
+    expected = {(1, 2, 3, "03-01", 0.9), (2, 1, 1, "02-01", 0.2), (3, 1, 2, "01-15", 0.6), (4, 0, 0, None, 0.0)}
+    for batch_id, batch in ((1, second), (0, first)):
+        merge_profile_batch(scratch, batch_id, *batch)
+        assert _profile(spark, scratch) == expected
+
+
 def test_days_are_counted_alike_in_every_time_zone(spark, scratch, monkeypatch):
     monkeypatch.setenv("TZ", "Pacific/Honolulu")
     time.tzset()
